@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.operators.spatial import range_join
+from cellwise.runtime import reliable_checkpoint
 from cellwise.operators.towers import (
     COVERAGE_RADIOS,
     filter_carriers,
@@ -245,25 +246,29 @@ def nearest_tower_margin(
 ) -> DataFrame:
     """(lon, lat, radio, margin_m): the smallest distance-minus-range per distinct spot and radio.
 
-    Null when the radio has no usable tower. Exact search with growing
-    radius ρ: step i range-joins the still-open (spot, radio) pairs against
-    towers whose range is widened by ρ, which finds every tower with margin
-    at most ρ; where any is found, their smallest margin is the answer.
-    Open pairs are written out between steps (``checkpoint``) so each step
-    starts from a short plan.
+    Null when the radio has no tower with a usable margin. Exact search with
+    growing radius ρ: each step range-joins the still-open (spot, radio)
+    pairs against towers whose range is widened by ρ, which finds every
+    tower with margin at most ρ; where any is found, their smallest margin
+    is the answer. The open pairs and each step's answers are written to
+    the checkpoint folder (``checkpoint``, by default the session's), so
+    every step starts from a short plan.
     """
+    ck = checkpoint or reliable_checkpoint(towers.sparkSession)
     # Negative ranges stay (their margin is distance plus the deficit); only
     # NaN margins are ignored. The largest range at a position is its best.
-    sites = (
+    sites = ck(
         eligible_towers(towers)
         .where(~F.isnan("range_m") & ~F.isnan("lon") & ~F.isnan("lat"))
         .groupBy("radio", "lon", "lat")
         .agg(F.max("range_m").alias("range_m"))
     )
     xy = distinct_spots(spots)
-    open_pairs = xy.select("lon", "lat", F.explode(F.array(*[F.lit(r) for r in COVERAGE_RADIOS])).alias("radio"))
+    open_pairs = ck(xy.select("lon", "lat", F.explode(F.array(*[F.lit(r) for r in COVERAGE_RADIOS])).alias("radio")))
     found = []
     for rho in radii_m:
+        if open_pairs.isEmpty():
+            break
         widened = sites.withColumn("reach_m", F.col("range_m") + F.lit(rho))
         pairs = range_join(
             open_pairs,
@@ -271,15 +276,11 @@ def nearest_tower_margin(
             range_col="reach_m",
             keys=[("radio", "tower_radio")],
         )
-        best = pairs.groupBy("lon", "lat", "radio").agg(F.min(F.col("distance_m") - F.col("tower_range_m")).alias("margin_m"))
-        if checkpoint is not None:
-            best = checkpoint(best)
+        best = ck(
+            pairs.groupBy("lon", "lat", "radio").agg(F.min(F.col("distance_m") - F.col("tower_range_m")).alias("margin_m"))
+        )
         found.append(best)
-        open_pairs = open_pairs.join(best.select("lon", "lat", "radio"), ["lon", "lat", "radio"], "left_anti")
-        if checkpoint is not None:
-            open_pairs = checkpoint(open_pairs)
-            if open_pairs.isEmpty():
-                break
+        open_pairs = ck(open_pairs.join(best.select("lon", "lat", "radio"), ["lon", "lat", "radio"], "left_anti"))
     result = open_pairs.select("lon", "lat", "radio", F.lit(None).cast("double").alias("margin_m"))
     for best in found:
         result = result.unionByName(best)

@@ -205,3 +205,71 @@ SELECT run_id, kind, elapsed_ms,
             THEN CAST((CAST(megabytes AS BIGINT) * 1000000) // elapsed_ms AS DOUBLE) / 1000 END AS mb_per_s
 FROM r
 """
+
+_LOG_VALUES = r"""
+once AS (SELECT DISTINCT run_id, platform, tool, captured_at, text FROM bench_logs),
+r AS (SELECT *,
+        CASE tool
+          WHEN 'linpack' THEN regexp_extract(text, '(\S+)\s*\z', 1)
+          WHEN 'memsweep' THEN CASE WHEN position('seconds: ' IN text) > 0
+                                    THEN regexp_extract(substr(text, position('seconds: ' IN text) + 9), '^([0-9.]+)', 1) END
+          WHEN 'fio' THEN CASE WHEN position('iops=' IN text) > 0
+                               THEN regexp_extract(substr(text, position('iops=' IN text) + 5), '^[ \t]*([0-9.]+)', 1) END
+          WHEN 'wget' THEN regexp_extract(text, '=([0-9hm.]+)s', 1)
+        END AS raw0,
+        CASE tool
+          WHEN 'linpack' THEN 'cpu' WHEN 'memsweep' THEN 'mem' WHEN 'wget' THEN 'nginx'
+          WHEN 'fio' THEN CASE WHEN regexp_matches(regexp_extract(text, '([^\n]*)iops=', 1), '^[ \t]*read:')
+                               THEN 'disk-random-read' ELSE 'disk-random-write' END
+        END AS metric
+      FROM once),
+v AS (SELECT *, nullif(raw0, '') AS raw,
+        CASE WHEN tool = 'wget' THEN
+               CASE WHEN regexp_matches(trim(raw0), '^(?:([0-9]+)m)?([0-9]+(?:\.[0-9]+)?)$')
+                    THEN coalesce(TRY_CAST(nullif(regexp_extract(trim(raw0), '^(?:([0-9]+)m)?([0-9]+(?:\.[0-9]+)?)$', 1), '') AS DOUBLE), 0) * 60
+                         + CAST(regexp_extract(trim(raw0), '^(?:([0-9]+)m)?([0-9]+(?:\.[0-9]+)?)$', 2) AS DOUBLE) END
+             WHEN regexp_matches(raw0, '^[0-9]+(?:\.[0-9]+)?$') THEN CAST(raw0 AS DOUBLE) END AS value
+      FROM r)
+"""
+
+COLLECT_BENCHMARK_SERIES_SQL = "WITH " + _LOG_VALUES + """
+SELECT run_id, platform, metric, date_trunc('second', captured_at) AS ts, value FROM v WHERE value IS NOT NULL
+"""
+
+LOG_PARSE_FAILURES_SQL = "WITH " + _LOG_VALUES + r"""
+SELECT run_id, platform, tool, captured_at,
+       regexp_extract(regexp_replace(text, '\s+\z', ''), '([^\n]*)\z', 1) AS last_line
+FROM v WHERE value IS NULL
+"""
+
+EXTRACT_METRICS_SQL = (
+    "WITH " + _LOG_VALUES.replace("SELECT DISTINCT run_id, platform, tool, captured_at, text FROM bench_logs",
+                                  "SELECT run_id, platform, tool, captured_at, text FROM bench_logs")
+    + "SELECT run_id, tool, raw, value FROM v"
+)
+
+TIMED_RUN_SERIES_SQL = """
+WITH r AS (SELECT run_id, platform, kind, megabytes, start_ns, end_ns,
+                  CASE WHEN end_ns IS NOT NULL THEN CAST(trunc((end_ns - start_ns) / 1000000.0) AS BIGINT) END AS ms
+           FROM timed_runs),
+v AS (SELECT run_id, platform, kind AS metric, to_timestamp(CAST(trunc(start_ns / 1000000000.0) AS BIGINT)) AS ts,
+             CASE WHEN starts_with(kind, 'disk-') THEN
+                    CASE WHEN megabytes IS NOT NULL AND ms > 0
+                         THEN CAST((CAST(megabytes AS BIGINT) * 1000000) // ms AS DOUBLE) / 1000 END
+                  WHEN end_ns - start_ns > 0 THEN CAST(end_ns - start_ns AS DOUBLE) END AS value
+      FROM r)
+SELECT * FROM v WHERE value IS NOT NULL
+"""
+
+MACHINE_REPORT_SQL = "WITH " + _CLEAN + "," + _LOG_VALUES + """,
+runs AS (SELECT platform, kind AS metric,
+                CASE WHEN starts_with(kind, 'disk-') THEN
+                       CASE WHEN megabytes IS NOT NULL AND trunc((end_ns - start_ns) / 1000000.0) > 0
+                            THEN CAST((CAST(megabytes AS BIGINT) * 1000000) // CAST(trunc((end_ns - start_ns) / 1000000.0) AS BIGINT) AS DOUBLE) / 1000 END
+                     WHEN end_ns - start_ns > 0 THEN CAST(end_ns - start_ns AS DOUBLE) END AS value
+         FROM timed_runs),
+allv AS (SELECT platform, metric, value FROM clean WHERE value IS NOT NULL
+         UNION ALL SELECT platform, metric, value FROM v WHERE value IS NOT NULL
+         UNION ALL SELECT platform, metric, value FROM runs WHERE value IS NOT NULL)
+SELECT platform, metric, count(*) AS n, quantile_disc(value, 0.5) AS lower_median FROM allv GROUP BY 1, 2
+"""

@@ -111,3 +111,8 @@ FROM pieces WHERE token <> '' GROUP BY token
 """
 
 READ_LINES_SQL = "SELECT line_id, text FROM text_lines"
+
+# The stream of running counts, as a bag: (word, 1) … (word, n) for every word.
+RUNNING_COUNT_BAG_SQL = "WITH " + _WORDS + """
+SELECT word, row_number() OVER (PARTITION BY word) AS count FROM w WHERE word <> ''
+"""
