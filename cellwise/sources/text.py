@@ -25,7 +25,8 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False, glob: st
     the checkpoint of the writing query remembers which files were read.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.schema(TEXT_SCHEMA)
+    # Lines end at '\n' only, so a carriage return before it stays in the text.
+    reader = reader.schema(TEXT_SCHEMA).option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.text(path).withColumnRenamed("value", "text")

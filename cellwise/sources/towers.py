@@ -34,14 +34,15 @@ REQUIRED_COLUMNS = ["radio", "mnc", "cell_id", "lon", "lat"]
 def require_not_null(df: DataFrame, columns: list[str], what: str) -> DataFrame:
     """Fail the job, returning nothing, if a required column holds a null.
 
-    The check is a ``raise_error`` inside the projection, so it runs in the
-    executors while the rows stream past and costs no extra pass.
+    The check is a ``raise_error`` inside a filter predicate, so it runs in
+    the executors while the rows stream past, costs no extra pass, and
+    cannot be pruned away like an unused column.
     """
     cond = None
     for c in columns:
         cond = F.col(c).isNull() if cond is None else (cond | F.col(c).isNull())
-    checked = F.when(cond, F.raise_error(F.lit(f"{what}: null in a required column {columns}")))
-    return df.select("*", checked.alias("_null_check")).drop("_null_check")
+    message = f"{what}: null in a required column {columns}"
+    return df.where(F.when(cond, F.raise_error(F.lit(message)).cast("boolean")).otherwise(F.lit(True)))
 
 
 def project_towers(df: DataFrame) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql.types import StructType
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    options: dict | None = None,
 ) -> DataFrame:
     """Read a table as a stream with a fixed schema.
 
@@ -20,6 +25,8 @@ def read_stream(
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     base = posixpath.basename(path.rstrip("/"))
     if "." in base:
         reader = reader.option("pathGlobFilter", base)

@@ -43,7 +43,9 @@ def stream_running_counts(word_stream: DataFrame) -> DataFrame:
 def text_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines as a stream: a table of text lines (Parquet) or plain text files."""
     if fmt == "text":
-        return read_stream(spark, path, TEXT_SCHEMA, "text", max_files_per_trigger).withColumnRenamed("value", "text")
+        # Lines end at '\n' only, so carriage returns stay in the text.
+        raw = read_stream(spark, path, TEXT_SCHEMA, "text", max_files_per_trigger, {"lineSep": "\n"})
+        return raw.withColumnRenamed("value", "text")
     return read_stream(spark, path, TEXT_LINES_SCHEMA, "parquet", max_files_per_trigger)
 
 
