@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwise.operators.spatial import range_join
+from cellwise.operators.spatial import levels_for_radii, range_join, tower_levels
 from cellwise.runtime import reliable_checkpoint
 from cellwise.operators.towers import (
     COVERAGE_RADIOS,
@@ -63,9 +63,14 @@ def _any_row(df: DataFrame) -> DataFrame:
     return df.limit(1).select(F.lit(1).alias("_any"))
 
 
-def reaching_pairs(spots_xy: DataFrame, sites: DataFrame, keys=None) -> DataFrame:
-    """Range-join distinct spots to tower sites (columns renamed with ``tower_``)."""
-    return range_join(spots_xy, _as_tower_side(sites), keys=keys)
+def reaching_pairs(spots_xy: DataFrame, sites: DataFrame, keys=None, raw: DataFrame | None = None) -> DataFrame:
+    """Range-join distinct spots to tower sites (columns renamed with ``tower_``).
+
+    ``raw`` are the towers the sites were collapsed from: their grid levels
+    are read from them with a cheap projection instead of from the sites.
+    """
+    levels = tower_levels(raw, "lat", "range_m") if raw is not None else None
+    return range_join(spots_xy, _as_tower_side(sites), keys=keys, levels=levels)
 
 
 def _flag(radio: str) -> F.Column:
@@ -83,7 +88,7 @@ def spot_coverage(towers: DataFrame, spots: DataFrame, mncs: Iterable[int] = ())
     # Spots take part only when some eligible tower exists: a semi join
     # against at most one row (broadcast) keeps the rule declarative.
     xy = xy.withColumn("_any", F.lit(1)).join(F.broadcast(_any_row(elig)), "_any", "left_semi").drop("_any")
-    return flags_for_spots(xy, reach_sites(elig, ["radio"]))
+    return flags_for_spots(xy, reach_sites(elig, ["radio"]), tower_levels(elig, "lat", "range_m"))
 
 
 def flags_for_spots(xy: DataFrame, sites: DataFrame, levels: list[int] | None = None) -> DataFrame:
@@ -109,7 +114,9 @@ def radio_coverage(towers: DataFrame, spots: DataFrame, radio: str = "LTE", mncs
     """
     sites = reach_sites(filter_radio(filter_carriers(towers, mncs), [radio]), ["radio"])
     xy = distinct_spots(spots)
-    hits = reaching_pairs(xy, sites).select("lon", "lat", F.lit(True).alias("covered"))
+    hits = reaching_pairs(xy, sites, raw=filter_radio(filter_carriers(towers, mncs), [radio])).select(
+        "lon", "lat", F.lit(True).alias("covered")
+    )
     zeros = xy.select("lon", "lat", F.lit(False).alias("covered"))
     return hits.unionByName(zeros).groupBy("lon", "lat").agg(F.bool_or("covered").alias("covered"))
 
@@ -149,7 +156,7 @@ def towers_in_range_counts(towers: DataFrame, spots: DataFrame, mncs: Iterable[i
     """
     elig = eligible_towers(towers, mncs)
     xy = distinct_spots(spots)
-    pairs = reaching_pairs(xy, weighted_sites(elig, ["radio"]))
+    pairs = reaching_pairs(xy, weighted_sites(elig, ["radio"]), raw=elig)
     cols = {"GSM": "n_gsm", "UMTS": "n_umts", "LTE": "n_lte"}
     hits = pairs.select(
         "lon", "lat", *[F.when(F.col("tower_radio") == r, F.col("n")).otherwise(0).alias(c) for r, c in cols.items()]
@@ -174,7 +181,7 @@ def coverage_by_carrier(towers: DataFrame, spots: DataFrame) -> DataFrame:
     elig = eligible_towers(towers)
     carriers = carrier_list(elig)
     xy = distinct_spots(spots)
-    pairs = reaching_pairs(xy, reach_sites(elig, ["mnc", "radio"]))
+    pairs = reaching_pairs(xy, reach_sites(elig, ["mnc", "radio"]), raw=elig)
     hits = pairs.select(
         F.col("tower_mnc").alias("mnc"), "lon", "lat",
         _flag("GSM").alias("gsm"), _flag("UMTS").alias("umts"), _flag("LTE").alias("lte"),
@@ -199,7 +206,7 @@ def carrier_coverage_share(towers: DataFrame, spots: DataFrame) -> DataFrame:
     """
     elig = eligible_towers(towers)
     xy = distinct_spots(spots)
-    pairs = reaching_pairs(xy, reach_sites(elig, ["mnc", "radio"]))
+    pairs = reaching_pairs(xy, reach_sites(elig, ["mnc", "radio"]), raw=elig)
     per_spot = pairs.groupBy(F.col("tower_mnc").alias("mnc"), "lon", "lat").agg(
         *[F.max(_flag(r)).alias(r.lower()) for r in COVERAGE_RADIOS]
     )
@@ -224,7 +231,7 @@ def area_reach(towers: DataFrame, spots: DataFrame) -> DataFrame:
     key = ["mcc", "mnc", "area"]
     n_towers = elig.groupBy(*key).agg(F.count("*").alias("n_towers"))
     sites = reach_sites(elig, key).withColumnRenamed("mcc", "tower_mcc").withColumnRenamed("area", "tower_area")
-    pairs = reaching_pairs(distinct_spots(spots), sites)
+    pairs = reaching_pairs(distinct_spots(spots), sites, raw=elig)
     reached = (
         pairs.select(
             F.col("tower_mcc").alias("mcc"), F.col("tower_mnc").alias("mnc"), F.col("tower_area").alias("area"), "lon", "lat"
@@ -252,7 +259,8 @@ def nearest_tower_margin(
     tower with margin at most ρ; where any is found, their smallest margin
     is the answer. The open pairs and each step's answers are written to
     the checkpoint folder (``checkpoint``, by default the session's), so
-    every step starts from a short plan.
+    every step starts from a short plan. Grid levels for every radius come
+    from one small job.
     """
     ck = checkpoint or reliable_checkpoint(towers.sparkSession)
     # Negative ranges stay (their margin is distance plus the deficit); only
@@ -265,6 +273,7 @@ def nearest_tower_margin(
     )
     xy = distinct_spots(spots)
     open_pairs = ck(xy.select("lon", "lat", F.explode(F.array(*[F.lit(r) for r in COVERAGE_RADIOS])).alias("radio")))
+    levels = levels_for_radii(sites, "lat", "range_m", radii_m)
     found = []
     for rho in radii_m:
         if open_pairs.isEmpty():
@@ -275,12 +284,15 @@ def nearest_tower_margin(
             _as_tower_side(widened).withColumnRenamed("range_m", "tower_range_m"),
             range_col="reach_m",
             keys=[("radio", "tower_radio")],
+            levels=levels[float(rho)],
         )
         best = ck(
             pairs.groupBy("lon", "lat", "radio").agg(F.min(F.col("distance_m") - F.col("tower_range_m")).alias("margin_m"))
         )
         found.append(best)
-        open_pairs = ck(open_pairs.join(best.select("lon", "lat", "radio"), ["lon", "lat", "radio"], "left_anti"))
+        # Each step's answers are a written leaf, so the chain of open pairs
+        # grows by one anti join per step.
+        open_pairs = open_pairs.join(best.select("lon", "lat", "radio"), ["lon", "lat", "radio"], "left_anti")
     result = open_pairs.select("lon", "lat", "radio", F.lit(None).cast("double").alias("margin_m"))
     for best in found:
         result = result.unionByName(best)

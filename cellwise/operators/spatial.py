@@ -117,10 +117,43 @@ def tower_cells(towers: DataFrame, lon: str, lat: str, range_col: str) -> DataFr
     return exploded.drop("_lat_c", "_lon_c", "_hh", "_hw", "_polar")
 
 
+def _level_expr(lat: Column, r: Column) -> Column:
+    lat_c = canonical_lat(lat)
+    delta = r / EARTH_RADIUS_M
+    half_h = F.degrees(delta) * (1 + PAD_REL) + PAD_DEG
+    polar = (lat_c + half_h >= 90.0) | (lat_c - half_h <= -90.0)
+    half_w = F.when(polar, F.lit(180.0)).otherwise(
+        F.degrees(F.asin(F.least(F.lit(1.0), F.sin(delta) / F.cos(F.radians(lat_c))))) * (1 + PAD_REL) + PAD_DEG
+    )
+    need = F.greatest(half_h, half_w / MAX_LON_SPAN_CELLS)
+    level = F.least(
+        F.lit(LEVELS - 1),
+        F.greatest(F.lit(0), F.ceil(F.log(4.0, need / BASE_CELL_DEG)).cast("int")),
+    )
+    return F.coalesce(level, F.lit(0))
+
+
 def tower_levels(towers: DataFrame, lat: str, range_col: str, lon: str = "lon") -> list[int]:
-    """The grid levels a tower table uses (at most ``LEVELS`` small integers)."""
-    cells = tower_cells(towers.select(lon, lat, range_col), lon, lat, range_col)
-    return sorted(int(r[0]) for r in cells.select("_lvl").distinct().collect())
+    """The grid levels a tower table uses (at most ``LEVELS`` small integers).
+
+    A projection and a partial aggregate of at most nine values per task:
+    it reads two columns and shuffles almost nothing.
+    """
+    return levels_for_radii(towers, lat, range_col, [0.0])[0.0]
+
+
+def levels_for_radii(towers: DataFrame, lat: str, range_col: str, radii) -> dict[float, list[int]]:
+    """Grid levels used when every range is widened by each of ``radii`` (one small job)."""
+    r = F.col(range_col)
+    usable = ~F.isnan(r) & ~F.isnan(F.col(lat)) & F.col(lat).isNotNull()
+    widened = towers.where(usable).select(
+        F.col(lat).alias("_lat"), F.explode(F.array(*[F.lit(float(x)) for x in radii])).alias("_rho"), r.alias("_r")
+    ).where(F.col("_r") + F.col("_rho") >= 0)
+    found = widened.select("_rho", _level_expr(F.col("_lat"), F.col("_r") + F.col("_rho")).alias("_lvl")).distinct()
+    out: dict[float, list[int]] = {float(x): [] for x in radii}
+    for row in found.collect():
+        out[float(row["_rho"])].append(int(row["_lvl"]))
+    return {k: sorted(v) for k, v in out.items()}
 
 
 def spot_cells(spots: DataFrame, lon: str, lat: str, levels: list[int]) -> DataFrame:

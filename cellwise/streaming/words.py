@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,10 @@ from cellwise.sources.files import write_stream_csv
 from cellwise.sources.text import TEXT_LINES_SCHEMA, TEXT_SCHEMA
 from cellwise.streaming.common import batch_folder_sink, read_stream, run_to_end
 
+# Functions of this module run inside Python workers; they travel with the
+# task by value, so executors need only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RUNNING_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 STATE_SCHEMA = T.StructType([T.StructField("seen", T.LongType())])
 
