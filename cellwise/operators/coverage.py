@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwise.operators.spatial import levels_for_radii, range_join, tower_levels
+from cellwise.operators.spatial import range_join, smallest_margin, tower_levels
 from cellwise.runtime import reliable_checkpoint
 from cellwise.operators.towers import (
     COVERAGE_RADIOS,
@@ -34,11 +34,6 @@ from cellwise.operators.towers import (
 # Distinct carrier codes are at most three digits, so a carrier list is small.
 MAX_CARRIERS = 1000
 
-# Search radii, in metres, for the best tower margin: each step finds every
-# tower whose margin is at most the radius. The last step exceeds half the
-# Earth's circumference, so it finds every tower.
-MARGIN_SEARCH_RADII_M = (0.0, 2_000.0, 8_000.0, 32_000.0, 128_000.0, 512_000.0, 2_048_000.0, 8_192_000.0, 20_100_000.0)
-
 
 def distinct_spots(spots: DataFrame) -> DataFrame:
     """Distinct (lon, lat) of the spots; ids are ignored."""
@@ -245,58 +240,32 @@ def area_reach(towers: DataFrame, spots: DataFrame) -> DataFrame:
     )
 
 
-def nearest_tower_margin(
-    towers: DataFrame,
-    spots: DataFrame,
-    radii_m=MARGIN_SEARCH_RADII_M,
-    checkpoint=None,
-) -> DataFrame:
+def nearest_tower_margin(towers: DataFrame, spots: DataFrame, checkpoint=None) -> DataFrame:
     """(lon, lat, radio, margin_m): the smallest distance-minus-range per distinct spot and radio.
 
-    Null when the radio has no tower with a usable margin. Exact search with
-    growing radius ρ: each step range-joins the still-open (spot, radio)
-    pairs against towers whose range is widened by ρ, which finds every
-    tower with margin at most ρ; where any is found, their smallest margin
-    is the answer. The open pairs and each step's answers are written to
-    the checkpoint folder (``checkpoint``, by default the session's), so
-    every step starts from a short plan. Grid levels for every radius come
-    from one small job.
+    Null when the radio has no tower with a usable margin. Towers collapse
+    to sites (largest range per position and radio: at one position the
+    largest range gives the smallest margin), then an exact branch and
+    bound down the grid (:func:`cellwise.operators.spatial.smallest_margin`)
+    finds each spot's best site without pairing remote spots with every
+    tower. Intermediate levels are written to the checkpoint folder
+    (``checkpoint``, by default the session's) so each level starts from a
+    short plan.
     """
     ck = checkpoint or reliable_checkpoint(towers.sparkSession)
     # Negative ranges stay (their margin is distance plus the deficit); only
-    # NaN margins are ignored. The largest range at a position is its best.
+    # NaN margins are ignored.
     sites = ck(
         eligible_towers(towers)
         .where(~F.isnan("range_m") & ~F.isnan("lon") & ~F.isnan("lat"))
         .groupBy("radio", "lon", "lat")
         .agg(F.max("range_m").alias("range_m"))
     )
-    xy = distinct_spots(spots)
-    open_pairs = ck(xy.select("lon", "lat", F.explode(F.array(*[F.lit(r) for r in COVERAGE_RADIOS])).alias("radio")))
-    levels = levels_for_radii(sites, "lat", "range_m", radii_m)
-    found = []
-    for rho in radii_m:
-        if open_pairs.isEmpty():
-            break
-        widened = sites.withColumn("reach_m", F.col("range_m") + F.lit(rho))
-        pairs = range_join(
-            open_pairs,
-            _as_tower_side(widened).withColumnRenamed("range_m", "tower_range_m"),
-            range_col="reach_m",
-            keys=[("radio", "tower_radio")],
-            levels=levels[float(rho)],
-        )
-        best = ck(
-            pairs.groupBy("lon", "lat", "radio").agg(F.min(F.col("distance_m") - F.col("tower_range_m")).alias("margin_m"))
-        )
-        found.append(best)
-        # Each step's answers are a written leaf, so the chain of open pairs
-        # grows by one anti join per step.
-        open_pairs = open_pairs.join(best.select("lon", "lat", "radio"), ["lon", "lat", "radio"], "left_anti")
-    result = open_pairs.select("lon", "lat", "radio", F.lit(None).cast("double").alias("margin_m"))
-    for best in found:
-        result = result.unionByName(best)
-    return result
+    radios = F.explode(F.array(*[F.lit(r) for r in COVERAGE_RADIOS])).alias("radio")
+    open_pairs = distinct_spots(spots).select("lon", "lat", radios)
+    best = smallest_margin(open_pairs, sites, ["radio"], ck)
+    # Spots with NaN coordinates or no site of the radio get a null margin.
+    return open_pairs.join(best, ["lon", "lat", "radio"], "left").select("lon", "lat", "radio", "margin_m")
 
 
 __all__ = [

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cellwise.functions.geo import EARTH_RADIUS_M, haversine_m
 
@@ -219,3 +220,131 @@ def range_join(
     joined = s.join(t, cond, "inner").select("*", d.alias(distance_col))
     hit = (F.col(distance_col) - F.col(range_col)) <= 0
     return joined.where(hit).drop("_lvl", "_cx", "_cy", "_t_lvl", "_t_cx", "_t_cy")
+
+
+# Slack, in metres, added to every pruning test of the margin search so that
+# rounding in the distance formula never drops the best cell.
+BOUND_SLACK_M = 1.0
+
+
+def _finest_cell(lon: Column, lat: Column) -> tuple[Column, Column]:
+    lat_c = canonical_lat(lat)
+    lon_c = canonical_lon(lon, lat)
+    x = F.pmod(_lon_index(lon_c, F.lit(BASE_CELL_DEG)), F.lit(FINEST_LON_CELLS).cast("long"))
+    return x, _lat_index(lat_c, F.lit(BASE_CELL_DEG))
+
+
+def cell_bounds(sites: DataFrame, keys: list[str], lon: str = "lon", lat: str = "lat", range_col: str = "range_m") -> DataFrame:
+    """Summarise sites per grid cell at every level, for bounding margins.
+
+    For a cell with reference point c, ``_k`` is the largest
+    ``distance(c, site) + range`` over its sites, so by the triangle
+    inequality every site in the cell has margin at least
+    ``distance(p, c) - _k`` from any point p. ``_rep`` is one real site of
+    the cell (the one reaching furthest past c), whose margin is an upper
+    bound for the cell's best. One row per populated cell and level: at most
+    nine times the number of sites, far fewer where sites cluster.
+    """
+    x0, y0 = _finest_cell(F.col(lon), F.col(lat))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("_lvl")
+    s = sites.select(*keys, lon, lat, range_col, x0.alias("_x0"), y0.alias("_y0")).select("*", levels)
+    s = s.select(
+        *keys,
+        lon,
+        lat,
+        range_col,
+        "_lvl",
+        F.call_function("shiftright", F.col("_x0"), F.col("_lvl") * 2).alias("_cx"),
+        F.call_function("shiftright", F.col("_y0"), F.col("_lvl") * 2).alias("_cy"),
+    )
+    size = cell_size(F.col("_lvl"))
+    s = s.select(
+        "*",
+        (F.lit(-180.0) + (F.col("_cx") + 0.5) * size).alias("_clon"),
+        F.least(F.lit(90.0), F.lit(-90.0) + (F.col("_cy") + 0.5) * size).alias("_clat"),
+    )
+    d = haversine_m("_clon", "_clat", lon, lat)
+    return s.groupBy(*keys, "_lvl", "_cx", "_cy").agg(
+        F.first("_clon").alias("_clon"),
+        F.first("_clat").alias("_clat"),
+        F.max(d + F.col(range_col)).alias("_k"),
+        F.max_by(
+            F.struct(F.col(lon).alias("lon"), F.col(lat).alias("lat"), F.col(range_col).alias("range_m")),
+            F.col(range_col) - d,
+        ).alias("_rep"),
+    )
+
+
+def smallest_margin(
+    points: DataFrame,
+    sites: DataFrame,
+    keys: list[str],
+    checkpoint,
+    lon: str = "lon",
+    lat: str = "lat",
+    range_col: str = "range_m",
+) -> DataFrame:
+    """(points' keys, lon, lat, margin_m): the smallest distance-minus-range to a site with the same keys.
+
+    Exact branch and bound down the grid. Every point starts in the one
+    cell of the top level; at each level its kept cells are replaced by
+    their populated children, each child gets a lower bound on the margin
+    of any site inside it and an upper bound from one real site, and a
+    child survives only if its lower bound does not exceed the point's best
+    upper bound so far. The cell holding the best site always survives, so
+    the final join of kept finest cells with their sites finds the exact
+    minimum. Each level is one equi-join on (keys, parent cell) and one
+    window over the point; per point only the cells near its answer stay,
+    so no point is paired with every site. Points with no site of their
+    keys, or NaN coordinates, are absent; NaN margins are ignored.
+    """
+    point_cols = [*keys, lon, lat]
+    bounds = checkpoint(cell_bounds(sites, keys, lon, lat, range_col))
+    inf = F.lit(float("inf"))
+    kept = points.where(~F.isnan(lon) & ~F.isnan(lat)).select(
+        *point_cols, F.lit(0).cast("long").alias("_cx"), F.lit(0).cast("long").alias("_cy"), inf.alias("_ub")
+    )
+    per_point = Window.partitionBy(*point_cols)
+    for lvl in range(LEVELS - 1, -1, -1):
+        children = bounds.where(F.col("_lvl") == lvl).select(
+            *[F.col(k).alias(f"_s_{k}") for k in keys],
+            F.call_function("shiftright", F.col("_cx"), F.lit(2)).alias("_px"),
+            F.call_function("shiftright", F.col("_cy"), F.lit(2)).alias("_py"),
+            F.col("_cx").alias("_ccx"),
+            F.col("_cy").alias("_ccy"),
+            "_clon",
+            "_clat",
+            "_k",
+            "_rep",
+        )
+        cond = (F.col("_cx") == F.col("_px")) & (F.col("_cy") == F.col("_py"))
+        for k in keys:
+            cond = cond & (F.col(k) == F.col(f"_s_{k}"))
+        cand = kept.join(children, cond, "inner").select(
+            *point_cols,
+            F.col("_ccx").alias("_cx"),
+            F.col("_ccy").alias("_cy"),
+            (haversine_m(lon, lat, "_clon", "_clat") - F.col("_k")).alias("_lb"),
+            (haversine_m(F.col(lon), F.col(lat), F.col("_rep.lon"), F.col("_rep.lat")) - F.col("_rep.range_m")).alias("_rep_m"),
+            "_ub",
+        )
+        ub = F.least(F.col("_ub"), F.min(F.when(~F.isnan("_rep_m"), F.col("_rep_m"))).over(per_point))
+        cand = cand.select(*point_cols, "_cx", "_cy", "_lb", ub.alias("_ub"))
+        kept = checkpoint(
+            cand.where(F.col("_lb") <= F.col("_ub") + F.lit(BOUND_SLACK_M)).select(*point_cols, "_cx", "_cy", "_ub")
+        )
+    x0, y0 = _finest_cell(F.col(lon), F.col(lat))
+    finest = sites.select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys],
+        F.col(lon).alias("_s_lon"),
+        F.col(lat).alias("_s_lat"),
+        F.col(range_col).alias("_s_range"),
+        x0.alias("_sx"),
+        y0.alias("_sy"),
+    )
+    cond = (F.col("_cx") == F.col("_sx")) & (F.col("_cy") == F.col("_sy"))
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_s_{k}"))
+    margin = haversine_m(F.col(lon), F.col(lat), F.col("_s_lon"), F.col("_s_lat")) - F.col("_s_range")
+    pairs = kept.join(finest, cond, "inner").select(*point_cols, margin.alias("margin_m"))
+    return pairs.where(~F.isnan("margin_m")).groupBy(*point_cols).agg(F.min("margin_m").alias("margin_m"))

@@ -135,6 +135,35 @@ def test_nearest_margin_brute_force(spark):
                 assert val == pytest.approx(exp, abs=1e-6)
 
 
+def test_nearest_margin_dense_area_and_remote_spots(spark):
+    # A third of the towers sit in one small area with mixed ranges; spots
+    # are near it, far from it, repeated, and one has a NaN coordinate.
+    rnd = random.Random(21)
+    towers = []
+    for i in range(240):
+        if i % 3 == 0:
+            x, y = 13.4 + rnd.uniform(-0.1, 0.1), 52.5 + rnd.uniform(-0.1, 0.1)
+        else:
+            x, y = rnd.uniform(-180, 180), rnd.uniform(-60, 60)
+        r = rnd.choice([0.0, 800.0, 5000.0, 40000.0, 900000.0, -10.0])
+        towers.append((("GSM", "UMTS", "LTE")[i % 3], i, x, y, r))
+    spots = [(j, 13.4 + rnd.uniform(-0.3, 0.3), 52.5 + rnd.uniform(-0.3, 0.3)) for j in range(30)]
+    spots += [(100 + j, rnd.uniform(-180, 180), rnd.uniform(-90, 90)) for j in range(30)]
+    spots += [(200, spots[0][1], spots[0][2]), (201, float("nan"), 10.0)]
+    tdf = spark.createDataFrame(towers, TOWER_SCHEMA)
+    sdf = spark.createDataFrame(spots, SPOT_SCHEMA)
+    rows = cov.nearest_tower_margin(tdf, sdf).collect()
+    assert len(rows) == 3 * len({(x, y) for _, x, y in spots if not math.isnan(x)}) + 3
+    got = {(r["lon"], r["lat"], r["radio"]): r["margin_m"] for r in rows if not math.isnan(r["lon"])}
+    for _, sx, sy in spots:
+        if math.isnan(sx):
+            continue
+        for radio in ("GSM", "UMTS", "LTE"):
+            exp = min(hav(sx, sy, tx, ty) - r for rr, _, tx, ty, r in towers if rr == radio)
+            assert got[(sx, sy, radio)] == pytest.approx(exp, abs=1e-6)
+    assert all(r["margin_m"] is None for r in rows if math.isnan(r["lon"]))
+
+
 def test_counts_positive_exactly_where_covered(spark, hand_towers, hand_spots):
     extra = spark.createDataFrame([("GSM", 1, 13.4, 52.5, 1000.0)], TOWER_SCHEMA)
     towers = hand_towers.unionByName(extra)
