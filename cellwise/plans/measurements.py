@@ -45,6 +45,11 @@ def series_lower_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lower_median(_clean(spark, data_dir), ["platform", "metric"])
 
 
+def series_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the lower medians of the early and late halves of its time span and their change."""
+    return ops.series_drift(_clean(spark, data_dir))
+
+
 def approx_series_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' median from a quantile sketch (rank error far under 1%)."""
     return ops.approx_median(_clean(spark, data_dir), ["platform", "metric"])
@@ -139,6 +144,24 @@ SELECT platform, metric, count(value) AS n, quantile_disc(value, 0.5) AS lower_m
 FROM clean WHERE value IS NOT NULL GROUP BY 1, 2
 """
 
+SERIES_DRIFT_SQL = "WITH " + _CLEAN + """,
+v AS (SELECT platform, metric, epoch(ts) AS t, value FROM clean WHERE ts IS NOT NULL AND value IS NOT NULL),
+span AS (SELECT platform, metric, (min(t) + max(t)) / 2.0 AS mid FROM v GROUP BY 1, 2),
+h AS (SELECT v.platform, v.metric, CASE WHEN v.t < s.mid THEN 'early' ELSE 'late' END AS half, v.value
+      FROM v JOIN span s ON s.platform = v.platform AND s.metric = v.metric),
+m AS (SELECT platform, metric, half, count(*) AS n, quantile_disc(value, 0.5) AS lm FROM h GROUP BY 1, 2, 3)
+SELECT s.platform, s.metric,
+       coalesce(e.n, 0) AS n_early, e.lm AS early_lower_median,
+       coalesce(l.n, 0) AS n_late, l.lm AS late_lower_median,
+       CASE WHEN e.lm <> 0 THEN l.lm / e.lm - 1 END AS relative_change,
+       CASE WHEN s.metric IN ('cpu', 'disk-random-read', 'disk-random-write', 'disk-sequential-read', 'disk-sequential-write')
+            THEN l.lm < e.lm
+            WHEN s.metric IN ('mem', 'fork', 'nginx') THEN l.lm > e.lm END AS got_worse
+FROM span s
+LEFT JOIN m e ON e.platform = s.platform AND e.metric = s.metric AND e.half = 'early'
+LEFT JOIN m l ON l.platform = s.platform AND l.metric = s.metric AND l.half = 'late'
+"""
+
 COMPARE_PLATFORMS_SQL = "WITH " + _CLEAN + """,
 a AS (SELECT metric, platform, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS stddev
       FROM clean WHERE value IS NOT NULL GROUP BY 1, 2)

@@ -1,3 +1,5 @@
+from datetime import datetime, timezone
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +64,28 @@ def test_clean_lines(spark):
     lines = spark.createDataFrame(rows, "file_path string, line_no int, time string, value string")
     got = [tuple(r) for r in clean_series_lines(lines).orderBy("line_no").select("platform", "metric", "value", F.col("ts").isNull()).collect()]
     assert got == [("vm", "disk-random-write", 151.0, False), ("vm", "disk-random-write", 3.846, True), ("vm", "disk-random-write", None, False)]
+
+
+def test_series_drift_halves_and_direction(spark):
+    def ts(s):
+        return datetime.fromtimestamp(s, tz=timezone.utc)
+
+    rows = [
+        # cpu: span 0..100, midpoint 50; early {10, 30, 20}, late {8, 9} plus a line at the midpoint.
+        ("a", "cpu", ts(0), 10.0), ("a", "cpu", ts(20), 30.0), ("a", "cpu", ts(40), 20.0),
+        ("a", "cpu", ts(50), 8.0), ("a", "cpu", ts(100), 9.0), ("a", "cpu", ts(70), 8.0),
+        ("a", "cpu", None, 1.0), ("a", "cpu", ts(60), None),
+        # mem (lower is better): time grows from 2 to 4 seconds.
+        ("a", "mem", ts(0), 2.0), ("a", "mem", ts(10), 4.0),
+        # one time only: no early half.
+        ("b", "mem", ts(5), 3.0), ("b", "mem", ts(5), 1.0),
+        # a metric with no known direction.
+        ("b", "other", ts(0), 1.0), ("b", "other", ts(9), 1.0),
+    ]
+    df = spark.createDataFrame(rows, "platform string, metric string, ts timestamp, value double")
+    got = {(r["platform"], r["metric"]): tuple(r)[2:] for r in ops.series_drift(df).collect()}
+    assert got[("a", "cpu")] == (3, 20.0, 3, 8.0, pytest.approx(-0.6), True)
+    assert got[("a", "mem")] == (1, 2.0, 1, 4.0, pytest.approx(1.0), True)
+    assert got[("b", "mem")] == (0, None, 2, 1.0, None, None)
+    assert got[("b", "other")] == (1, 1.0, 1, 1.0, 0.0, None)
+    assert len(got) == 4
