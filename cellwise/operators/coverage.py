@@ -240,6 +240,43 @@ def area_reach(towers: DataFrame, spots: DataFrame) -> DataFrame:
     )
 
 
+def coverage_growth(towers: DataFrame, spots: DataFrame, existed: F.Column) -> DataFrame:
+    """(radio, n_spots, covered_at_cutoff, covered_now, gained) per radio.
+
+    ``existed`` tells, per tower row, whether the tower was part of the
+    earlier network (for example, created by a cutoff date). Counts are of
+    distinct spots: reached by some tower of the radio in the earlier
+    network, by some tower now, and reached now but not before. One range
+    join serves both states: each site keeps its largest range overall and
+    its largest range among earlier rows, the join runs on the larger, and
+    the earlier flag is the same test against the earlier range. Every
+    radio gets a row, with zeros where nothing is reached.
+    """
+    elig = eligible_towers(towers).where(usable_range())
+    sites = elig.groupBy("radio", "lon", "lat").agg(
+        F.max("range_m").alias("range_m"),
+        F.max(F.when(existed, F.col("range_m"))).alias("early_range_m"),
+    )
+    xy = distinct_spots(spots)
+    pairs = reaching_pairs(xy, sites, raw=elig)
+    early_hit = (F.col("distance_m") - F.col("early_range_m") <= 0).cast("int")
+    per_spot = pairs.groupBy("lon", "lat", "tower_radio").agg(F.coalesce(F.max(early_hit), F.lit(0)).alias("_early"))
+    per_radio = per_spot.groupBy(F.col("tower_radio").alias("radio")).agg(
+        F.count("*").alias("covered_now"), F.sum("_early").alias("covered_at_cutoff")
+    )
+    radios = F.explode(F.array(*[F.lit(r) for r in COVERAGE_RADIOS])).alias("radio")
+    n_spots = xy.agg(F.count("*").alias("n_spots")).select(radios, "n_spots")
+    now = F.coalesce("covered_now", F.lit(0)).cast("long")
+    before = F.coalesce("covered_at_cutoff", F.lit(0)).cast("long")
+    return n_spots.join(per_radio, "radio", "left").select(
+        "radio",
+        F.col("n_spots").cast("long").alias("n_spots"),
+        before.alias("covered_at_cutoff"),
+        now.alias("covered_now"),
+        (now - before).alias("gained"),
+    )
+
+
 def nearest_tower_margin(towers: DataFrame, spots: DataFrame, checkpoint=None) -> DataFrame:
     """(lon, lat, radio, margin_m): the smallest distance-minus-range per distinct spot and radio.
 
@@ -280,5 +317,6 @@ __all__ = [
     "carrier_coverage_share",
     "area_reach",
     "nearest_tower_margin",
+    "coverage_growth",
     "usable_range",
 ]

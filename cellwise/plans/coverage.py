@@ -64,6 +64,24 @@ def nearest_tower_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coverage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct spots each radio reached at the midpoint of the towers' creation span, now, and gained since.
+
+    The cutoff is the middle of the earliest and latest creation time in the
+    table (one small aggregate); towers created by then form the earlier
+    network.
+    """
+    raw = read_table(spark, data_dir, "cell_towers").select(
+        "radio", "mnc", "lon", "lat", "range_m", "created"
+    )
+    span = raw.agg(F.min(F.unix_micros("created")).alias("lo"), F.max(F.unix_micros("created")).alias("hi")).first()
+    if span["lo"] is None:
+        cutoff = F.lit(None).cast("timestamp")
+    else:
+        cutoff = F.timestamp_micros(F.lit((span["lo"] + span["hi"]) // 2))
+    return cov.coverage_growth(raw, _spots(spark, data_dir), F.col("created") <= cutoff)
+
+
 def carrier_coverage_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every carrier, the distinct spots its GSM, UMTS, LTE or any towers reach."""
     return cov.carrier_coverage_share(_towers(spark, data_dir), _spots(spark, data_dir))
@@ -117,6 +135,26 @@ SELECT lon, lat,
 FROM p GROUP BY lon, lat
 """
 
+COVERAGE_GROWTH_SQL = """
+WITH s AS (SELECT DISTINCT lon, lat FROM spots),
+b AS (SELECT (min(epoch_us(created)) + max(epoch_us(created))) // 2 AS cut FROM cell_towers),
+t AS (SELECT radio, lon AS tlon, lat AS tlat, range_m, epoch_us(created) <= (SELECT cut FROM b) AS early
+      FROM cell_towers WHERE radio IN ('GSM', 'UMTS', 'LTE')),
+a AS (SELECT s.lon, s.lat, t.*,
+             sin(radians(t.tlat - s.lat) / 2) * sin(radians(t.tlat - s.lat) / 2)
+             + cos(radians(s.lat)) * cos(radians(t.tlat))
+               * sin(radians(t.tlon - s.lon) / 2) * sin(radians(t.tlon - s.lon) / 2) AS h
+      FROM s CROSS JOIN t),
+p AS (SELECT *, 6371000.0 * 2 * atan2(sqrt(h), sqrt(1 - h)) - range_m AS margin FROM a),
+c AS (SELECT radio, lon, lat, bool_or(margin <= 0 AND early) AS before FROM p WHERE margin <= 0 GROUP BY 1, 2, 3),
+r AS (SELECT radio, count(*) AS now, count(*) FILTER (WHERE before) AS before FROM c GROUP BY 1),
+k AS (SELECT unnest(['GSM', 'UMTS', 'LTE']) AS radio)
+SELECT k.radio, (SELECT count(*) FROM s) AS n_spots,
+       coalesce(r.before, 0) AS covered_at_cutoff, coalesce(r.now, 0) AS covered_now,
+       coalesce(r.now, 0) - coalesce(r.before, 0) AS gained
+FROM k LEFT JOIN r ON r.radio = k.radio
+"""
+
 DEAD_SPOTS_SQL = "WITH " + _PAIRS + """
 SELECT lon, lat FROM p GROUP BY lon, lat HAVING NOT bool_or(margin <= 0)
 """

@@ -179,3 +179,21 @@ def test_union_then_merge_equals_coverage(hand_towers, hand_spots):
     merged = sorted(tuple(r) for r in cov.merge_coverage(cov.union_coverage(*parts)).collect())
     direct = sorted(tuple(r) for r in cov.spot_coverage(hand_towers, hand_spots).collect())
     assert merged == direct
+
+
+def test_coverage_growth_counts_spots_before_and_now(spark):
+    # Same position, GSM: an early 100 m tower and a later 5 km one.
+    rows = [
+        ("GSM", 1, 13.0, 52.0, 100.0, True),
+        ("GSM", 1, 13.0, 52.0, 5000.0, False),
+        ("LTE", 1, 14.0, 52.0, 1000.0, False),
+        ("LTE", 1, 14.0, 52.0, float("nan"), True),
+        ("UMTS", 1, 13.0, 52.0, -5.0, True),
+        ("5G", 1, 13.0, 52.0, 1e6, True),
+    ]
+    towers = spark.createDataFrame(rows, TOWER_SCHEMA + ", early boolean")
+    spots = spark.createDataFrame(
+        [(1, 13.0, 52.0), (2, 13.0, 52.03), (3, 14.0, 52.0), (4, 14.0, 52.0), (5, 0.0, 0.0)], SPOT_SCHEMA
+    )
+    got = {r["radio"]: tuple(r)[1:] for r in cov.coverage_growth(towers, spots, F.col("early")).collect()}
+    assert got == {"GSM": (4, 1, 2, 1), "UMTS": (4, 0, 0, 0), "LTE": (4, 0, 1, 1)}
