@@ -300,7 +300,7 @@ def nearest_tower_margin(towers: DataFrame, spots: DataFrame, checkpoint=None) -
     )
     radios = F.explode(F.array(*[F.lit(r) for r in COVERAGE_RADIOS])).alias("radio")
     open_pairs = distinct_spots(spots).select("lon", "lat", radios)
-    best = smallest_margin(open_pairs, sites, ["radio"], ck)
+    best = smallest_margin(open_pairs, sites, ["radio"], ck, max_key_values=len(COVERAGE_RADIOS))
     # Spots with NaN coordinates or no site of the radio get a null margin.
     return open_pairs.join(best, ["lon", "lat", "radio"], "left").select("lon", "lat", "radio", "margin_m")
 

@@ -226,6 +226,16 @@ def range_join(
 # rounding in the distance formula never drops the best cell.
 BOUND_SLACK_M = 1.0
 
+# Largest number of cell rows of one level sent whole to every task in the
+# margin search (about 100 bytes each).
+BROADCAST_MAX_CELLS = 100_000
+
+
+def cells_at_level(level: int) -> int:
+    """Most cells a level can hold: longitude cells times latitude cells (the pole row included)."""
+    n = FINEST_LON_CELLS >> (2 * level)
+    return n * (n // 2 + 1)
+
 
 def _finest_cell(lon: Column, lat: Column) -> tuple[Column, Column]:
     lat_c = canonical_lat(lat)
@@ -283,6 +293,7 @@ def smallest_margin(
     lon: str = "lon",
     lat: str = "lat",
     range_col: str = "range_m",
+    max_key_values: int | None = None,
 ) -> DataFrame:
     """(points' keys, lon, lat, margin_m): the smallest distance-minus-range to a site with the same keys.
 
@@ -297,6 +308,12 @@ def smallest_margin(
     window over the point; per point only the cells near its answer stay,
     so no point is paired with every site. Points with no site of their
     keys, or NaN coordinates, are absent; NaN margins are ignored.
+
+    At the coarse levels nearly every point shares a few parent cells, so a
+    shuffled join would send them all to one task. When ``max_key_values``
+    bounds the distinct key values, every level whose cell count times that
+    bound stays within ``BROADCAST_MAX_CELLS`` is broadcast: the bound comes
+    from the grid, not the data.
     """
     point_cols = [*keys, lon, lat]
     bounds = checkpoint(cell_bounds(sites, keys, lon, lat, range_col))
@@ -317,6 +334,8 @@ def smallest_margin(
             "_k",
             "_rep",
         )
+        if max_key_values is not None and cells_at_level(lvl) * max_key_values <= BROADCAST_MAX_CELLS:
+            children = F.broadcast(children)
         cond = (F.col("_cx") == F.col("_px")) & (F.col("_cy") == F.col("_py"))
         for k in keys:
             cond = cond & (F.col(k) == F.col(f"_s_{k}"))
