@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from cellwise.llm.components import components
 from cellwise.llm.hashing import mix, span_hashes, whole_windows, window_hashes, word_spans
+from cellwise.llm.repeats import may_repeat, repeated_hashes
 from cellwise.llm.workers import slices_by_bytes, text_bytes
 from cellwise.runtime import reliable_checkpoint
 
-COUNTER_BITS = 20
-COUNTER_SLICES = 16
+# One n-gram in so many is counted, chosen by hash: enough to fill the prefix of most documents with single ones.
+COUNTED = 4
 # Sets compared in one block, and the share of a block that clusters of one block fill together.
 BLOCK = 1024
 PACKED = 256
@@ -47,8 +48,11 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.nd
     return hashes, at
 
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+def rare_first(grams: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """The order of all n-grams, applied to one set: known single ones, those not counted, then known repeated ones."""
+    counted = grams & np.uint64(COUNTED - 1) == 0
+    place = np.where(counted, 2 * may_repeat(repeated, grams), 1)
+    return grams[np.argsort(place, kind="stable")]
 
 
 def _text_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -63,34 +67,6 @@ def _text_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield one[new]
 
 
-def ngram_counts(texts: DataFrame, words: int):
-    """Broadcast how often n-grams occur, in 2**20 counters that several n-grams share."""
-    size = (1 << COUNTER_BITS) // COUNTER_SLICES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            for a, b in slices_by_bytes(offsets):
-                hashes, _ = ngram_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], words)
-                counts += np.bincount(_counter(hashes), minlength=len(counts))
-        parts = [part.tobytes() for part in counts.reshape(COUNTER_SLICES, size)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
-
-    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, number = np.zeros(size, np.int64), 0
-        for batch in parts:
-            number = batch.column("slice")[0].as_py()
-            for part in batch.column("counts"):
-                total += np.frombuffer(part.as_py(), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["slice", "counts"])
-
-    counts = np.zeros((COUNTER_SLICES, size), np.int64)
-    for number, part in texts.mapInArrow(count, "slice int, counts binary").groupBy("slice").applyInArrow(add, "slice int, counts binary").collect():
-        counts[number] = np.frombuffer(part, np.int64)
-    return texts.sparkSession.sparkContext.broadcast(counts.ravel())
-
-
 def linked_sets(
     sizes: np.ndarray, grams: np.ndarray, weight: np.ndarray, percent: int, side: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -145,15 +121,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     checkpoint = reliable_checkpoint(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("id", "text"))
-    shared = ngram_counts(rows.select("text"), words)
+
+    def counted(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        grams, _ = ngram_sets(data, offsets, words)
+        return grams[grams & np.uint64(COUNTED - 1) == 0]
+
+    shared = repeated_hashes(rows.select("text"), counted)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
+        repeated = shared.value
         for batch in batches:
             sizes, groups, sets, heads = [], [], [], []
             for grams in _text_sets(batch.column("text"), words):
                 n = len(grams)
-                rare = grams[np.argsort(counts[_counter(grams)], kind="stable")[: n - -(-percent * n // 100) + 1]] if n else grams
+                rare = rare_first(grams, repeated)[: n - -(-percent * n // 100) + 1] if n else grams
                 sizes.append(n)
                 heads.append(rare.view(np.int64))
                 groups.append(mix(np.array([mix(rare).sum() + np.uint64(n)], np.uint64))[0])

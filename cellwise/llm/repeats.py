@@ -58,14 +58,21 @@ def _sketch_rows(slots: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One partition's counters by slice: those it counted at all, and those it counted more than once."""
     slots, counts = np.unique(slots, return_counts=True)
     cuts = np.searchsorted(slots, np.arange(0, SLOTS + 1, 1 << SLICE_BITS))
-    inner = (slots & ((1 << SLICE_BITS) - 1)).astype(np.uint32)
-    parts = [(i, inner[a:b], inner[a:b][counts[a:b] > 1]) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    inner = slots & ((1 << SLICE_BITS) - 1)
+    parts = [(i, _pack(inner[a:b]), _pack(inner[a:b][counts[a:b] > 1])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     if parts:
         number, once, more = zip(*parts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(number, pa.int32()), *[pa.array([x.tobytes() for x in column], pa.binary()) for column in (once, more)]],
-            names=["slice", "once", "more"],
-        )
+        yield pa.RecordBatch.from_arrays([pa.array(number, pa.int32()), pa.array(once, pa.binary()), pa.array(more, pa.binary())], names=["slice", "once", "more"])
+
+
+def _pack(slots: np.ndarray) -> bytes:
+    """Rising slots of one slice in little more than a byte each: how many fall in each run of 256, then their last bytes."""
+    return np.bincount(slots >> 8, minlength=1 << (SLICE_BITS - 8)).astype(np.uint16).tobytes() + slots.astype(np.uint8).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    runs = 1 << (SLICE_BITS - 8)
+    return np.repeat(np.arange(runs) << 8, np.frombuffer(packed, np.uint16, runs)) + np.frombuffer(packed, np.uint8, offset=2 * runs)
 
 
 def _merged(sketches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +81,7 @@ def _merged(sketches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = batch.column("slice")[0]
         for name in ("once", "more"):
             for slots in batch.column(name):
-                at = np.frombuffer(slots.as_py(), np.uint32)
+                at = _unpack(slots.as_py())
                 counts[at] = np.minimum(counts[at] + 1, 2)
     if number is not None:
         bits = np.packbits(counts > 1, bitorder="little").tobytes()
@@ -84,21 +91,29 @@ def _merged(sketches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_anchors(texts: DataFrame, items: Items, width: int, gram: int):
     """Count all anchors of the one column of ``texts`` and broadcast which counters exceed one."""
 
+    def hashes_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        values, before = items(data, offsets)
+        _, anchors, hashes = anchored_windows(values, before, width, gram)
+        return hashes[np.flatnonzero(np.diff(anchors, prepend=-1))]
+
+    return repeated_hashes(texts, hashes_of)
+
+
+def repeated_hashes(texts: DataFrame, hashes_of: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+    """Count the hashes that ``hashes_of`` finds in texts, and broadcast which counters exceed one."""
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
             data, offsets = text_bytes(batch.column(0))
             for a, b in slices_by_bytes(offsets):
-                values, before = items(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                _, anchors, hashes = anchored_windows(values, before, width, gram)
-                new = np.ones(len(anchors), bool)
-                new[1:] = anchors[1:] != anchors[:-1]
-                held += slots_of(hashes[new])
-                n += 2 * int(new.sum())
+                hashes = hashes_of(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                held += slots_of(hashes)
+                n += 2 * len(hashes)
                 if n >= HELD_SLOTS:
                     yield from _sketch_rows(np.concatenate(held))
                     held, n = [], 0
-        if held:
+        if n:
             yield from _sketch_rows(np.concatenate(held))
 
     def merge(sketches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

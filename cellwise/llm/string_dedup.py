@@ -1,9 +1,9 @@
 """Removal of byte strings that already occur earlier in a corpus.
 
 The strings to remove all have one length at least. A sketch of the corpus first tells which
-places can repeat. Around each such place the text is cut out as a fragment
-that holds all strings with the same anchor. Equal fragments are merged, and
-the different fragments of an anchor go into one suffix array, where equal
+places can repeat. All strings with the same anchor lie in one fragment of the
+text around it. Equal fragments are merged by their hashes. Where an anchor has
+different fragments, their texts go into one suffix array, in which equal
 strings are neighbours with a long common prefix. An anchor with very many
 different fragments, such as a frequent line with a new text behind it each
 time, is spread over all tasks string by string.
@@ -12,19 +12,21 @@ time, is spread over all tasks string by string.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwise.llm.hashing import span_hashes
 from cellwise.llm.repeats import anchored_windows, byte_items, covered, may_repeat, repeated_anchors
 from cellwise.llm.suffixes import common_prefixes, suffix_array
 from cellwise.llm.workers import slices_by_bytes, text_bytes, whole_groups
 from cellwise.runtime import scratch_path
 
 WIDTH = 100
-GRAM = 48
+GRAM = 32
 HOT_FRAGMENTS = 4096
 SORTED_ROWS = 8192
 START_BITS = 28
@@ -64,10 +66,7 @@ def _runs(ids: np.ndarray, marks: np.ndarray, starts: np.ndarray, keep: np.ndarr
 
 
 def first_windows(fragments: pa.Table, width: int) -> pa.RecordBatch:
-    """The windows of different fragments that occur nowhere earlier among them.
-
-    Fragments with the anchor to themselves keep all windows; the others are sorted in one suffix array.
-    """
+    """The windows of different fragments that occur nowhere earlier among those of the same anchor."""
     anchors = fragments.column("anchor").to_numpy()
     ids, marks, starts = unpack_places(fragments.column("place"))
     data, offsets = text_bytes(fragments.column("fragment"))
@@ -121,7 +120,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = WIDTH, id_col: str = "do
     )
     shared = repeated_anchors(rows.select("text"), byte_items, width, gram)
 
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
             ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
@@ -133,57 +132,73 @@ def drop_repeated_strings(docs: DataFrame, width: int = WIDTH, id_col: str = "do
                 last = np.append(first[1:], len(anchors)) - 1
                 some = may_repeat(bits, hashes[first])
                 first, last = first[some], last[some]
-                if not len(first):
-                    continue
                 row = np.searchsorted(before, windows[first], "right") - 1
-                raw = part.tobytes()
-                cuts = zip(windows[first].tolist(), (windows[last] + width).tolist())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(hashes[first].view(np.int64)),
-                        pa.array([raw[s:e] for s, e in cuts], pa.binary()),
-                        pack_places(ids[a:b][row], marks[a:b][row], windows[first] - before[row]),
+                        pa.array(hashes[first].view(np.int64)), pa.array(span_hashes(part, windows[first], windows[last] + width).view(np.int64)),
+                        pa.array((last - first + 1).astype(np.int32)), pack_places(ids[a:b][row], marks[a:b][row], windows[first] - before[row]),
                     ],
-                    names=["anchor", "fragment", "place"],
+                    names=["anchor", "same", "length", "place"],
                 )
 
+    # The first place of each different fragment; at all its other places every string is a repeat.
     folder = scratch_path(spark, "fragments")
     (
-        rows.select("id", "mark", "text").mapInArrow(cut_out, f"anchor long, fragment binary, place {PLACE}")
-        .groupBy("anchor", "fragment").agg(F.min("place").alias("place"))
-        .write.parquet(folder)
+        rows.select("id", "mark", "text").mapInArrow(find, f"anchor long, same long, length int, place {PLACE}")
+        .groupBy("anchor", "same").agg(F.min("length").alias("length"), F.min("place").alias("place"))
+        .select("anchor", "length", "place").write.parquet(folder)
     )
-    fragments = spark.read.schema(f"anchor long, fragment binary, place {PLACE}").parquet(folder)
-    hot = fragments.groupBy("anchor").count().where(F.col("count") > HOT_FRAGMENTS).select("anchor")
-
-    def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor", SORTED_ROWS):
-            yield first_windows(table, width)
+    fragments = spark.read.schema(f"anchor long, length int, place {PLACE}").parquet(folder)
+    several = fragments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
 
-    def by_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, marks, starts = unpack_places(batch.column("place"))
-            found = [(row, at, value[at : at + width]) for row, value in enumerate(batch.column("fragment").to_pylist()) for at in range(len(value) - width + 1)]
-            if found:
-                row, at, strings = zip(*found)
-                row = np.array(row)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(strings, pa.binary()), pack_places(ids[row], marks[row], starts[row] + np.array(at))], names=["string", "place"]
-                )
+            others = [name for name in batch.schema.names if name != "place"]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(marks), pa.array(starts.astype(np.int32)), *map(batch.column, others)], names=["id", "mark", "start", *others]
+            )
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The texts of the asked fragments. Those of crowded anchors are cut into single strings, each its own anchor."""
         for batch in batches:
-            ids, marks, starts = unpack_places(batch.column("place"))
-            one = np.arange(len(ids))
-            yield _runs(ids, marks, starts, one >= 0, one * 0, one)
+            data, offsets = text_bytes(batch.column("text"))
+            asked = batch.column("asked")
+            row = np.repeat(np.arange(len(batch)), asked.value_lengths().to_numpy())
+            asked = asked.flatten()
+            anchor, start, length, hot = (asked.field(name).to_numpy(zero_copy_only=False) for name in ("anchor", "start", "length", "hot"))
+            times = np.where(hot, length, 1)
+            one = np.repeat(np.arange(len(row)), times)
+            start = start[one] + np.arange(len(one)) - np.repeat(np.cumsum(times) - times, times)
+            begin = offsets[row[one]] + start
+            end = begin + np.where(hot, 1, length)[one] + width - 1
+            anchor = anchor[one]
+            single = np.flatnonzero(hot[one])
+            if len(single):
+                anchor[single] = [int.from_bytes(blake2b(data[s:e].tobytes(), digest_size=8).digest(), "little", signed=True) for s, e in zip(begin[single], end[single])]
+            ids, marks = batch.column("id").to_numpy()[row[one]], batch.column("mark").to_numpy()[row[one]]
+            for i in range(0, len(one), SORTED_ROWS):
+                some = slice(i, i + SORTED_ROWS)
+                texts = pa.array([data[s:e].tobytes() for s, e in zip(begin[some].tolist(), end[some].tolist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[some]), texts, pack_places(ids[some], marks[some], start[some])], names=["anchor", "fragment", "place"])
+
+    def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "anchor", SORTED_ROWS):
+            yield first_windows(table, width)
 
     run = "id long, mark long, start int, length int"
-    sorted_apart = fragments.join(hot, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(by_anchor, run)
-    spread = (
-        fragments.join(hot, "anchor", "left_semi").mapInArrow(by_window, f"string binary, place {PLACE}")
-        .groupBy("string").agg(F.min("place").alias("place")).select("place").mapInArrow(places, run)
+    alone = fragments.join(several, "anchor", "left_anti").select("length", "place").mapInArrow(locate, "id long, mark long, start int, length int")
+    asked = (
+        fragments.join(several, "anchor").select("anchor", "length", (F.col("n") > HOT_FRAGMENTS).alias("hot"), "place")
+        .mapInArrow(locate, "id long, mark long, start int, anchor long, length int, hot boolean")
+        .groupBy("id", "mark").agg(F.collect_list(F.struct("anchor", "start", "length", "hot")).alias("asked"))
+    )
+    compared = (
+        rows.join(asked, ["id", "mark"]).select("id", "mark", "text", "asked").mapInArrow(cut_out, f"anchor long, fragment binary, place {PLACE}")
+        .groupBy("anchor", "fragment").agg(F.min("place").alias("place"))
+        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(by_anchor, run)
     )
-    firsts = sorted_apart.unionByName(spread).groupBy("id", "mark").agg(F.collect_list("start").alias("start"), F.collect_list("length").alias("length"))
+    firsts = alone.unionByName(compared).groupBy("id", "mark").agg(F.collect_list("start").alias("start"), F.collect_list("length").alias("length"))
 
     @F.arrow_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def remove(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
