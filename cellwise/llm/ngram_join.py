@@ -3,10 +3,11 @@
 A grouped prefix join. The n-grams of a document are put in one order for the
 whole corpus, rare ones first. Two similar documents then share an n-gram among
 the first few of each, the prefix. Documents with the same size and prefix form
-one group, so copies cost no more than one document. Groups that share a prefix
-n-gram become candidates together; only then are their members' full sets
-compared, in blocks of bounded size, and the links are merged into classes
-without listing the pairs.
+one group, so copies cost no more than one document. Pairs of
+groups that share a prefix n-gram are filtered by their sizes and by a bit
+signature that bounds how much their sets differ. Groups that may be similar,
+directly or over others, form a cluster. Only within clusters are the members'
+full sets compared, and links are merged into classes without listing the pairs.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from cellwise.llm.components import components
 from cellwise.llm.hashing import mix, span_hashes, whole_windows, window_hashes, word_spans
 from cellwise.llm.repeats import may_repeat, repeated_hashes
-from cellwise.llm.workers import slices_by_bytes, text_bytes
+from cellwise.llm.workers import slices_by_bytes, text_bytes, whole_groups
 from cellwise.runtime import reliable_checkpoint
 
 # One n-gram in so many is counted, chosen by hash: enough to fill the prefix of most documents with single ones.
 COUNTED = 4
-# Sets compared in one block, and the share of a block that clusters of one block fill together.
-BLOCK = 1024
+SIGNATURE_BITS = 9
+# Groups or sets compared in one block, and the share of a block that clusters of one block fill together.
+BLOCK = 2048
 PACKED = 256
 
 
@@ -48,11 +50,57 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.nd
     return hashes, at
 
 
-def rare_first(grams: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-    """The order of all n-grams, applied to one set: known single ones, those not counted, then known repeated ones."""
+def prefix(grams: np.ndarray, repeated: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The prefix of one set, and the part of it that other sets may hold.
+
+    The order of all n-grams is: those counted as single, those not counted, those counted as repeated; by hash
+    within each kind.
+    """
+    if not len(grams):
+        return grams, grams
     counted = grams & np.uint64(COUNTED - 1) == 0
-    place = np.where(counted, 2 * may_repeat(repeated, grams), 1)
-    return grams[np.argsort(place, kind="stable")]
+    kind = np.where(counted, 2 * may_repeat(repeated, grams), 1)
+    first = np.argsort(kind, kind="stable")[: len(grams) - -(-percent * len(grams) // 100) + 1]
+    return grams[first], grams[first[kind[first] > 0]]
+
+
+def signature(grams: np.ndarray) -> np.ndarray:
+    """512 bits, each the parity of the n-grams that fall on it. Two sets differ in as many n-grams as bits, at least."""
+    fallen = np.bincount((grams >> np.uint64(64 - SIGNATURE_BITS)).astype(np.int64), minlength=1 << SIGNATURE_BITS)
+    return np.packbits(fallen & 1).view(np.uint64)
+
+
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give all members of classes that the pairs (a, b) of labels connect the least label among them."""
+    while len(a):
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(shorter := label[label], label):
+            label[:] = shorter
+        a, b = label[a], label[b]
+        a, b = a[a != b], b[a != b]
+
+
+def possible_links(keys: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, percent: int) -> np.ndarray:
+    """Label rows, sorted by key, so that rows of one key that may be similar have one label.
+
+    Each row is tried with the next one, then with the one after it, and so on within its key; rows that already have
+    one label are not tried again.
+    """
+    label, rows, step = np.arange(len(keys)), np.arange(len(keys)), 1
+    while True:
+        rows = rows[rows + step < len(keys)]
+        rows = rows[keys[rows] == keys[rows + step]]
+        if not len(rows):
+            return label
+        a = rows[label[rows] != label[rows + step]]
+        b = a + step
+        near = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+        a, b = a[near], b[near]
+        differ = np.bitwise_count(signatures[a] ^ signatures[b]).sum(1, dtype=np.int64)
+        near = (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
+        a, b = label[a[near]], label[b[near]]
+        join_labels(label, a[a != b], b[a != b])
+        step += 1
 
 
 def _text_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -104,8 +152,7 @@ def linked_sets(
         if len(found):
             links[i] += weight[found].sum()
             roots = np.unique(label[np.append(found, i)])
-            if len(roots) > 1:
-                label[np.isin(label, roots[1:])] = roots[0]
+            join_labels(label, np.full(len(roots) - 1, roots[0]), roots[1:])
     return label, links
 
 
@@ -131,13 +178,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = shared.value
         for batch in batches:
-            sizes, groups, sets, heads = [], [], [], []
+            sizes, groups, sets, heads, signs = [], [], [], [], []
             for grams in _text_sets(batch.column("text"), words):
                 n = len(grams)
-                rare = rare_first(grams, repeated)[: n - -(-percent * n // 100) + 1] if n else grams
+                first, shared_part = prefix(grams, repeated, percent)
                 sizes.append(n)
-                heads.append(rare.view(np.int64))
-                groups.append(mix(np.array([mix(rare).sum() + np.uint64(n)], np.uint64))[0])
+                heads.append(shared_part.view(np.int64))
+                signs.append(signature(grams).tobytes())
+                groups.append(mix(np.array([mix(first).sum() + np.uint64(n)], np.uint64))[0])
                 sets.append(mix(np.array([mix(grams ^ np.uint64(n)).sum()], np.uint64))[0])
             ends = np.cumsum([0, *map(len, heads)])
             yield pa.RecordBatch.from_arrays(
@@ -145,18 +193,38 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                     batch.column("id"), batch.column("row"), pa.array(sizes, pa.int32()),
                     *[pa.array(np.array(x, np.uint64).view(np.int64)) for x in (groups, sets)],
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *heads]))),
+                    pa.array(signs, pa.binary()),
                 ],
-                names=["id", "row", "n", "grp", "same", "prefix"],
+                names=["id", "row", "n", "grp", "same", "prefix", "sign"],
             )
 
-    # Groups of one size and prefix that share an n-gram of it, directly or over others, form a cluster.
-    members = checkpoint(rows.mapInArrow(prefixes, "id long, row long, n int, grp long, same long, prefix array<long>"))
+    members = checkpoint(rows.mapInArrow(prefixes, "id long, row long, n int, grp long, same long, prefix array<long>, sign binary"))
+
+    def filter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "home"):
+            signs = text_bytes(table.column("sign"))[0].view(np.uint64).reshape(len(table), -1)
+            groups = table.column("grp").to_numpy()
+            label = possible_links(table.column("home").to_numpy(), table.column("n").to_numpy().astype(np.int64), signs, percent)
+            some = label != np.arange(len(label))
+            yield pa.RecordBatch.from_arrays([pa.array(groups[some]), pa.array(groups[label[some]])], names=["a", "b"])
+
+    def in_blocks(rows: DataFrame, key: str) -> DataFrame:
+        """Send each row to all pairs of blocks that its own block is in; a small group is one block."""
+        own = F.pmod(F.xxhash64(key), F.col("blocks")).cast("int").alias("own")
+        rows = rows.select("*", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        return rows.select("*", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).alias("side"))
+
+    # One row for each different set; groups hold the sets of one size and prefix.
     filled = members.where("n > 0")
-    sets = filled.groupBy("grp", "same").agg(F.first("n").alias("n"), F.count("*").alias("copies"))
-    lists = filled.select("grp", "prefix").dropDuplicates(["grp"]).select("grp", F.explode("prefix").alias("gram"))
-    common = lists.groupBy("gram").agg(F.min("grp").alias("a"), F.count("*").alias("groups")).where("groups > 1")
-    clusters = components(lists.join(common, "gram").select("a", F.col("grp").alias("b")))
-    sets = sets.join(clusters, sets["grp"] == clusters["id"], "left").select("same", "n", "copies", F.coalesce("root", "grp").alias("cluster"))
+    sets = filled.groupBy("grp", "same").agg(F.count("*").alias("copies"))
+    groups = filled.select("grp", "n", "prefix", "sign").dropDuplicates(["grp"])
+    lists = groups.select("grp", F.explode("prefix").alias("gram"))
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    common = lists.groupBy("gram").agg(F.count("*").alias("groups"), blocks).where("groups > 1")
+    homes = in_blocks(lists.join(common, "gram"), "grp").select("grp", F.when(F.col("blocks") == 1, F.col("gram")).otherwise(F.xxhash64("gram", "i", "j")).alias("home"))
+    candidates = homes.join(groups.select("grp", "n", "sign"), "grp").repartition("home").sortWithinPartitions("home")
+    clusters = components(candidates.select("home", "grp", "n", "sign").mapInArrow(filter_pairs, "a long, b long"))
+    sets = sets.join(clusters, sets["grp"] == clusters["id"], "left").select("same", "copies", F.coalesce("root", "grp").alias("cluster"))
     several = sets.groupBy("cluster").agg(F.count("*").alias("m")).where("m > 1")
     compared = checkpoint(sets.join(several, "cluster").select("same", "copies", "cluster", F.ceil(F.col("m") / BLOCK).cast("int").alias("blocks")))
     packs = compared.count() // PACKED + 1
@@ -170,13 +238,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # The full sets are read again from one row of each, and sent to every pair of blocks that needs them.
     chosen = filled.groupBy("same").agg(F.min("row").alias("row")).join(compared, "same")
     texts = rows.join(chosen, "row").select("text", "same", "copies", "cluster", "blocks")
-    block = F.pmod(F.xxhash64("same"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    homes = (
-        texts.mapInArrow(full_sets, "same long, copies long, cluster long, blocks int, grams binary")
-        .select("*", block.alias("own"), other.alias("other"))
-        .select("same", "copies", "cluster", "grams", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).alias("side"))
-    )
+    homes = in_blocks(texts.mapInArrow(full_sets, "same long, copies long, cluster long, blocks int, grams binary"), "same")
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         _, once = np.unique(table.column("same").to_numpy(), return_index=True)  # a repeated row comes twice
@@ -189,7 +251,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         some = links > 0
         return pa.table({"a": same[some], "b": same[label[some]], "links": links[some]})
 
-    linked = checkpoint(homes.groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long, links long"))
+    linked = checkpoint(homes.drop("blocks", "own", "other").groupBy("cluster", "i", "j").applyInArrow(compare, "a long, b long, links long"))
     classes = components(linked)
     links = linked.groupBy(F.col("a").alias("same")).agg(F.sum("links").alias("links"))
     copies = filled.groupBy("same").agg(F.count("*").alias("copies"), F.min("id").alias("least"))

@@ -31,6 +31,7 @@ HOT_FRAGMENTS = 4096
 SORTED_ROWS = 8192
 START_BITS = 28
 PLACE = "decimal(38,0)"
+NO_ID = -(2**63)
 
 
 def pack_places(ids: np.ndarray, marks: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -115,7 +116,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = WIDTH, id_col: str = "do
     gram = min(GRAM, width)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
-        F.col(id_col).alias("given"), F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
         F.crc32(text.cast("binary")).alias("mark"), text.alias("text"),
     )
     shared = repeated_anchors(rows.select("text"), byte_items, width, gram)
@@ -232,5 +233,6 @@ def drop_repeated_strings(docs: DataFrame, width: int = WIDTH, id_col: str = "do
                 names=["n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    done = rows.join(firsts, ["id", "mark"], "left").select("given", remove("text", "start", "length").alias("done"))
-    return done.select(F.col("given").alias(id_col), "done.*")
+    # Both joins with the texts read them in one form, so that Spark shuffles them only once.
+    done = rows.join(firsts, ["id", "mark"], "left").select("id", remove("text", "start", "length").alias("done"))
+    return done.select(F.nullif("id", F.lit(NO_ID)).alias(id_col), "done.*")
