@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from cellwise.llm.hashing import byte_values, least_in_windows, span_hashes, whole_windows, window_hashes, word_spans
 from cellwise.llm.workers import slices_by_bytes, text_bytes
 
-ROW_BITS = 26
+ROW_BITS = 27
 SLICE_BITS = 20
-# A sketch has two rows of 2**26 counters. Only "once" and "more often" is kept in the end: 16 MB.
+# A sketch has two rows of 2**27 counters. Only "once" and "more often" is kept in the end: 32 MB.
 SLOTS = 2 << ROW_BITS
 HELD_SLOTS = 1 << 22
 
