@@ -36,6 +36,10 @@ def duration_seconds(raw) -> Column:
     return F.when(ok, value)
 
 
+# First and last second that a timestamp can hold.
+TIMESTAMP_RANGE = (-62135596800, 253402300799)
+
+
 def decimal_value(raw) -> Column:
     """A plain decimal number as a double, or null."""
     r = _col(raw)
@@ -43,9 +47,9 @@ def decimal_value(raw) -> Column:
 
 
 def epoch_seconds(raw) -> Column:
-    """A timestamp from text holding whole epoch seconds, or null."""
-    r = _col(raw)
-    return F.when(r.rlike(INTEGER_PATTERN), F.timestamp_seconds(r.cast("long")))
+    """A timestamp from text holding whole epoch seconds, or null; also null outside the years 1 to 9999."""
+    seconds = F.when(_col(raw).rlike(INTEGER_PATTERN), _col(raw).try_cast("long"))
+    return F.when(seconds.between(*TIMESTAMP_RANGE), F.timestamp_seconds(seconds))
 
 
 def _after_first(text: Column, marker: str) -> Column:

@@ -31,9 +31,6 @@ from cellwise.operators.towers import (
     weighted_sites,
 )
 
-# Distinct carrier codes are at most three digits, so a carrier list is small.
-MAX_CARRIERS = 1000
-
 
 def distinct_spots(spots: DataFrame) -> DataFrame:
     """Distinct (lon, lat) of the spots; ids are ignored."""
@@ -160,32 +157,24 @@ def towers_in_range_counts(towers: DataFrame, spots: DataFrame, mncs: Iterable[i
     return hits.unionByName(zeros).groupBy("lon", "lat").agg(*[F.sum(c).cast("long").alias(c) for c in cols.values()])
 
 
-def carrier_list(towers: DataFrame) -> list[int]:
-    """The distinct carrier codes of ``towers``; carrier codes are three digits at most."""
-    mncs = [int(r[0]) for r in towers.select("mnc").where(F.col("mnc").isNotNull()).distinct().limit(MAX_CARRIERS + 1).collect()]
-    if len(mncs) > MAX_CARRIERS:
-        raise ValueError(f"more than {MAX_CARRIERS} distinct carriers")
-    return sorted(mncs)
-
-
 def coverage_by_carrier(towers: DataFrame, spots: DataFrame) -> DataFrame:
     """(mnc, lon, lat, gsm, umts, lte) for every carrier with an eligible tower and every distinct spot.
 
     The rows of one carrier equal :func:`spot_coverage` with that carrier alone.
     """
     elig = eligible_towers(towers)
-    carriers = carrier_list(elig)
     xy = distinct_spots(spots)
     pairs = reaching_pairs(xy, reach_sites(elig, ["mnc", "radio"]), raw=elig)
     hits = pairs.select(
         F.col("tower_mnc").alias("mnc"), "lon", "lat",
         _flag("GSM").alias("gsm"), _flag("UMTS").alias("umts"), _flag("LTE").alias("lte"),
     )
-    mnc_type = dict(towers.dtypes)["mnc"]
+    # The carrier codes stay in the plan, as one array for all spots.
+    carriers = elig.agg(F.collect_set("mnc")).scalar()
     zeros = xy.select(
-        F.explode(F.array(*[F.lit(m).cast(mnc_type) for m in carriers])).alias("mnc") if carriers else F.lit(None).cast(mnc_type).alias("mnc"),
+        F.explode(carriers).alias("mnc"),
         "lon", "lat", F.lit(0).alias("gsm"), F.lit(0).alias("umts"), F.lit(0).alias("lte"),
-    ).where(F.col("mnc").isNotNull())
+    )
     return (
         hits.unionByName(zeros)
         .groupBy("mnc", "lon", "lat")
@@ -320,3 +309,26 @@ __all__ = [
     "coverage_growth",
     "usable_range",
 ]
+
+
+def coverage_change(before: DataFrame, after: DataFrame, spots: DataFrame) -> DataFrame:
+    """(radio, spots_before, spots_after, gained, lost): one row per radio for two exports of a network.
+
+    Each export stands on its own, so a tower missing from the later one no longer covers anything.
+    """
+    flags = ("gsm", "umts", "lte")
+    sides = [
+        spot_coverage(towers, spots).select("lon", "lat", *[(F.col(flag) * weight).alias(flag) for flag in flags])
+        for towers, weight in ((before, 1), (after, 2))
+    ]
+    both = sides[0].unionByName(sides[1]).groupBy("lon", "lat").agg(*[F.sum(flag).alias(flag) for flag in flags])
+    # 1: covered only before, 2: only after, 3: both times.
+    counts = both.agg(*[F.count_if(F.col(flag) == state).alias(f"{flag}{state}") for flag in flags for state in (1, 2, 3)])
+    rows = [
+        F.struct(
+            F.lit(flag.upper()).alias("radio"), (F.col(f"{flag}1") + F.col(f"{flag}3")).alias("spots_before"),
+            (F.col(f"{flag}2") + F.col(f"{flag}3")).alias("spots_after"), F.col(f"{flag}2").alias("gained"), F.col(f"{flag}1").alias("lost"),
+        )
+        for flag in flags
+    ]
+    return counts.select(F.inline(F.array(*rows)))

@@ -15,12 +15,9 @@ from pyspark.sql import types as T
 # task by value, so executors need only numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Relative standard deviation asked of the HyperLogLog++ distinct count.
-DISTINCT_RSD = 0.01
-
-# Below this many estimated distinct words the exact count is taken instead:
-# it is cheap then, and exact answers are expected for small vocabularies.
-EXACT_DISTINCT_BELOW = 2000
+# The distinct count keeps 2**14 hashes: it is exact until they are full, and
+# then has a relative standard deviation below 1 %.
+DISTINCT_LOG_ENTRIES = 14
 
 # Counters kept per partition by the heavy-hitter summary; its error is at
 # most N / (counters + 1) occurrences.
@@ -36,21 +33,13 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def approx_distinct_words(word_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_words(word_rows: DataFrame, log_entries: int = DISTINCT_LOG_ENTRIES) -> DataFrame:
     """One row (n_words, n_occurrences): estimated distinct words and exact occurrences.
 
-    HyperLogLog++ sketches are built per partition and merged, so memory per
-    task is fixed. When the estimate is small the exact distinct count is
-    taken, which is cheap at that size.
+    Theta sketches are built per partition and merged, so memory per task is fixed.
     """
-    est = word_rows.agg(
-        F.approx_count_distinct("word", rsd).alias("n_words"), F.count("*").alias("n_occurrences")
-    )
-    if est.first()["n_words"] < EXACT_DISTINCT_BELOW:
-        return word_rows.agg(
-            F.count_distinct("word").cast("long").alias("n_words"), F.count("*").alias("n_occurrences")
-        )
-    return est.select(F.col("n_words").cast("long"), F.col("n_occurrences").cast("long"))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("word", log_entries))
+    return word_rows.agg(sketch.cast("long").alias("n_words"), F.count("*").alias("n_occurrences"))
 
 
 def _misra_gries(counters: int):

@@ -151,6 +151,21 @@ def latest_towers(towers: DataFrame) -> DataFrame:
     return agg.select(*TOWER_KEY, *[F.col(f"_row.{c}").alias(c) for c in cols], F.col("n_rows").cast("long"))
 
 
+def merge_towers(merged: DataFrame, export: DataFrame) -> DataFrame:
+    """Merge another export into a table made by :func:`latest_towers`.
+
+    The result is that of :func:`latest_towers` over the rows of all exports, in whatever order they come.
+    """
+    return latest_towers(merged.unionByName(export.withColumn("n_rows", F.lit(1).cast("long"))))
+
+
+def write_split(towers: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write the rows that pass every check, and apart from them the others, once each, with all their ``reasons``."""
+    clean_towers(towers).write.parquet(clean_path)
+    reasons = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in tower_problems()]))
+    towers.withColumn("reasons", reasons).where(F.size("reasons") > 0).write.parquet(quarantine_path)
+
+
 def seed_candidates(towers: DataFrame) -> DataFrame:
     """LTE rows (exact radio), repeated rows included: the k-means seeds."""
     return towers.where(F.col("radio") == "LTE")
@@ -173,4 +188,6 @@ __all__ = [
     "validate_towers",
     "clean_towers",
     "latest_towers",
+    "merge_towers",
+    "write_split",
 ]

@@ -42,6 +42,12 @@ def radio_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.radio_coverage(_towers(spark, data_dir), _spots(spark, data_dir), "LTE")
 
 
+def coverage_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spots that each radio gained and lost between the earlier and the later tower export."""
+    later = read_towers(spark, table_path(data_dir, "cell_towers_later"))
+    return cov.coverage_change(_towers(spark, data_dir), later, _spots(spark, data_dir))
+
+
 def coverage_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every carrier and distinct spot, whether its GSM, UMTS and LTE towers reach it."""
     return cov.coverage_by_carrier(_towers(spark, data_dir), _spots(spark, data_dir))

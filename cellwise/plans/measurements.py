@@ -9,7 +9,8 @@ from cellwise.functions.measures import duration_seconds as parse_duration
 from cellwise.functions.measures import epoch_seconds
 from cellwise.operators import benchmarks as bench
 from cellwise.operators import series as ops
-from cellwise.sources.series import clean_series_lines, file_metric, read_series_lines
+from cellwise.runtime import scratch_path
+from cellwise.sources.series import clean_series_lines, file_metric, read_series_folder, read_series_lines
 from cellwise.sources.tables import read_table, table_path
 
 BASELINE_PLATFORM = "native"
@@ -45,6 +46,17 @@ def series_lower_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lower_median(_clean(spark, data_dir), ["platform", "metric"])
 
 
+def update_series_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The existing series with the values of all logs and timed runs appended, as read back from the series folder."""
+    folder = f"{scratch_path(spark, 'series-folder')}/series"
+    old = _clean(spark, data_dir).where("value is not null").withColumn("run_id", F.lit(None).cast("long"))
+    bench.write_series(old, folder)
+    logs = bench.collect_benchmark_series(read_table(spark, data_dir, "bench_logs"))
+    runs = bench.timed_run_series(read_table(spark, data_dir, "timed_runs"))
+    bench.append_new_runs(logs.unionByName(runs), folder)
+    return read_series_folder(spark, folder).select("platform", "metric", "ts", "value")
+
+
 def series_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the lower medians of the early and late halves of its time span and their change."""
     return ops.series_drift(_clean(spark, data_dir))

@@ -16,7 +16,7 @@ from cellwise.sources.towers import read_towers
 from cellwise.streaming import coverage as cov_stream
 from cellwise.streaming import measurements as meas_stream
 from cellwise.streaming import words as word_stream
-from cellwise.streaming.common import read_stream, run_to_end
+from cellwise.streaming.common import read_sink, read_stream, run_to_end
 from cellwise.sources.text import TEXT_LINES_SCHEMA
 
 
@@ -68,4 +68,4 @@ def read_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_end(
         lines.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint")
     )
-    return spark.read.parquet(f"{root}/out")
+    return read_sink(spark, f"{root}/out", "line_id long, text string")

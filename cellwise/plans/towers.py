@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwise.operators import towers as ops
+from cellwise.runtime import scratch_path
 from cellwise.sources.tables import read_table, table_path
 from cellwise.sources.towers import read_towers as read_tower_export
 
@@ -24,6 +25,22 @@ def latest_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_towers(read_table(spark, data_dir, "cell_towers"))
 
 
+def latest_towers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table of the earlier export, written, with the later export merged into it and written again."""
+    root = scratch_path(spark, "towers")
+    latest_towers(spark, data_dir).write.parquet(f"{root}/merged-1")
+    merged = ops.merge_towers(spark.read.parquet(f"{root}/merged-1"), read_table(spark, data_dir, "cell_towers_later"))
+    merged.write.parquet(f"{root}/merged-2")
+    return spark.read.parquet(f"{root}/merged-2")
+
+
+def clean_towers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tower rows fit for the coverage and clustering jobs; the others are written beside them with their reasons."""
+    root = scratch_path(spark, "clean-towers")
+    ops.write_split(read_table(spark, data_dir, "cell_towers"), f"{root}/clean", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/clean")
+
+
 def towers_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct cells and per-radio rows for every carrier area."""
     return ops.towers_per_area(read_table(spark, data_dir, "cell_towers"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,20 +20,37 @@ def read_stream(
 ) -> DataFrame:
     """Read a table as a stream with a fixed schema.
 
-    ``path`` may be a folder (every file in it) or one file, which is read
-    as its folder filtered to that file name. New files are picked up once;
-    the writing query's checkpoint remembers which were read.
+    ``path`` may be a folder (every file in it) or one file. New files are
+    picked up once; the writing query's checkpoint remembers which were read.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    base = posixpath.basename(path.rstrip("/"))
-    if "." in base:
-        reader = reader.option("pathGlobFilter", base)
-        path = posixpath.dirname(path.rstrip("/"))
-    return reader.load(path)
+    return reader.load(exact_pattern(path))
+
+
+def exact_pattern(path: str) -> str:
+    """A path pattern that matches just ``path``.
+
+    A stream's plain path must be a folder, but what a pattern matches may be
+    a file too, so one form serves tables of either kind.
+    """
+    folder, name = posixpath.split(path.rstrip("/"))
+    escaped = re.sub(r"([\\*?\[\]{}^])", r"\\\1", name)
+    pattern = f"{escaped[:-1]}[{name[-1]}]" if name[-1].isalnum() else escaped
+    return posixpath.join(folder, pattern)
+
+
+def read_sink(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """What a stream has written to ``path``; no rows if its input was empty and it wrote nothing."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_to_end(writer, trigger: dict | None = None):

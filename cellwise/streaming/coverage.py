@@ -9,7 +9,7 @@ from cellwise.operators.coverage import eligible_towers, flags_for_spots
 from cellwise.operators.spatial import tower_levels
 from cellwise.operators.towers import reach_sites
 from cellwise.sources.spots import SPOT_SCHEMA
-from cellwise.streaming.common import batch_folder_sink, read_stream, run_to_end
+from cellwise.streaming.common import batch_folder_sink, read_sink, read_stream, run_to_end
 
 COVERAGE_COLUMNS = ["lon", "lat", "gsm", "umts", "lte"]
 
@@ -53,4 +53,4 @@ def stream_spot_coverage(
 
 
 def read_coverage_output(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*COVERAGE_COLUMNS)
+    return read_sink(spark, output, "lon double, lat double, gsm int, umts int, lte int").select(*COVERAGE_COLUMNS)

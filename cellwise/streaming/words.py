@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cellwise.operators.words import words
 from cellwise.sources.files import write_stream_csv
 from cellwise.sources.text import TEXT_LINES_SCHEMA, TEXT_SCHEMA
-from cellwise.streaming.common import batch_folder_sink, read_stream, run_to_end
+from cellwise.streaming.common import batch_folder_sink, read_sink, read_stream, run_to_end
 
 # Functions of this module run inside Python workers; they travel with the
 # task by value, so executors need only numpy and pandas, not this package.
@@ -78,7 +78,7 @@ def word_count_job(
 
 
 def read_word_count_output(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(RUNNING_SCHEMA).csv(output)
+    return read_sink(spark, output, RUNNING_SCHEMA, "csv")
 
 
 def stream_word_totals(
@@ -106,5 +106,5 @@ def stream_word_totals(
 
 def current_totals(spark: SparkSession, output: str) -> DataFrame:
     """The latest published total of every word (its row from the highest batch)."""
-    changes = spark.read.parquet(output)
+    changes = read_sink(spark, output, "word string, count long, batch_id int")
     return changes.groupBy("word").agg(F.max_by("count", "batch_id").cast("long").alias("count"))
