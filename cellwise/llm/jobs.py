@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.llm import byte_bpe, decontamination, line_dedup, ngram_join, passage_dedup, quality, sharding, string_dedup, token_counts, top_k
+from cellwise.runtime import reliable_checkpoint
 from cellwise.sources.tables import read_table
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -56,7 +57,7 @@ def drop_page_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select(
         "page_id", line_dedup.host_of(F.col("url")).alias("host"), line_dedup.html_lines(F.col("html")).alias("text")
     )
-    return line_dedup.drop_boilerplate(pages, "host")
+    return line_dedup.drop_boilerplate(reliable_checkpoint(spark)(pages), "host")  # the HTML is taken apart once
 
 
 def find_benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:

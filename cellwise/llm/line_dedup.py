@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 RATIO = 0.02
 LEAST_PAGES = 5
+HOST_PARTS = 64
 
 
 def host_of(url: Column) -> Column:
@@ -64,10 +65,13 @@ def drop_boilerplate(
     pages = pages.drop("n_dropped_lines")
     names = pages.columns
     known = boilerplate_lines(pages.where(F.col(host_col).isNotNull()), host_col, text_col, ratio, least_pages)
-    known = known.select(F.col("host").alias("__host"), F.col("keys").alias("__keys"))
+    # One host may hold much of the table: its pages are spread over parts, and its few lines sent to each.
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))
+    known = known.select(F.col("host").alias("__host"), F.col("keys").alias("__keys"), every_part.alias("__part"))
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("__keys", _key(line)))
-    joined = pages.join(known, F.col(host_col) == F.col("__host"), "left").withColumn("__kept", F.when(F.col("__keys").isNotNull(), kept))
+    part = F.pmod(F.xxhash64(text_col), F.lit(HOST_PARTS)) == F.col("__part")
+    joined = pages.join(known, (F.col(host_col) == F.col("__host")) & part, "left").withColumn("__kept", F.when(F.col("__keys").isNotNull(), kept))
     changed = F.col("__kept").isNotNull() & (F.size("__kept") < F.size(lines))
     text = F.when(changed, F.array_join("__kept", "\n")).otherwise(F.col(text_col)).alias(text_col)
     dropped = F.when(changed, F.size(lines) - F.size("__kept")).otherwise(0).alias("n_dropped_lines")
