@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from cellwise.functions.text import normalize_word, split_pieces
 
-# Number of line-id ranges the running count is split into; each range of a
-# word is numbered in its own task, so a very frequent word is spread out.
-RUNNING_COUNT_BLOCKS = 256
+# Line ids per block of the running count, and blocks per group of blocks. A
+# word is numbered block by block, so more lines give more blocks, not wider ones.
+BLOCK_LINES = 4096
+GROUP_BLOCKS = 4096
+# Lines without an id come last, in a block of their own.
+NO_ID_BLOCK = 1 << 60
 
 
 def split_tokens(lines: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -57,24 +60,28 @@ def word_counts_per_file(lines: DataFrame) -> DataFrame:
     return w.groupBy("file_name", "word").agg(F.count("*").alias("count"))
 
 
-def running_word_counts(word_rows: DataFrame, blocks: int = RUNNING_COUNT_BLOCKS) -> DataFrame:
+def running_word_counts(word_rows: DataFrame, block_lines: int = BLOCK_LINES, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
     """Every occurrence with its word's running count in (line_id, pos) order.
 
     A plain ``row_number`` over ``partitionBy(word)`` would send all of a
-    frequent word to one task. Instead the line ids are cut into ``blocks``
-    ranges: a small aggregate counts each word per range, a window over that
-    small table gives each (word, range) its offset, and each (word, range)
-    is numbered on its own and shifted by the offset.
+    frequent word to one task. Instead each word is numbered within blocks of
+    ``block_lines`` line ids and shifted by its count in the blocks before.
+    Those offsets are summed in two levels, within groups of ``group_blocks``
+    blocks and over the groups, so no window follows the size of the input.
     """
-    stats = word_rows.agg(F.min("line_id").alias("lo"), F.max("line_id").alias("hi"))
-    lo = stats.select(F.col("lo").cast("double")).scalar()
-    hi = stats.select(F.col("hi").cast("double")).scalar()
-    frac = (F.col("line_id").cast("double") - lo) / (hi - lo + 1.0)
-    block = F.least(F.floor(frac * blocks), F.lit(blocks - 1)).cast("int")
+    block = F.coalesce(F.floor(F.col("line_id") / block_lines).cast("long"), F.lit(NO_ID_BLOCK))
     occ = word_rows.select("line_id", "pos", "word", block.alias("_blk"))
-    per_block = occ.groupBy("word", "_blk").agg(F.count("*").alias("_n"))
-    upto = Window.partitionBy("word").orderBy("_blk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = per_block.select("word", "_blk", (F.sum("_n").over(upto) - F.col("_n")).alias("_off"))
+    per_block = occ.groupBy("word", "_blk").agg(F.count("*").alias("_n")).withColumn(
+        "_grp", F.floor(F.col("_blk") / group_blocks).cast("long")
+    )
+    per_group = per_block.groupBy("word", "_grp").agg(F.sum("_n").alias("_m"))
+    before_group = F.sum("_m").over(Window.partitionBy("word").orderBy("_grp")) - F.col("_m")
+    before_block = F.sum("_n").over(Window.partitionBy("word", "_grp").orderBy("_blk")) - F.col("_n")
+    offsets = (
+        per_block.select("word", "_grp", "_blk", before_block.alias("_in_group"))
+        .join(per_group.select("word", "_grp", before_group.alias("_before")), ["word", "_grp"])
+        .select("word", "_blk", (F.col("_in_group") + F.col("_before")).alias("_off"))
+    )
     within = Window.partitionBy("word", "_blk").orderBy("line_id", "pos")
     return occ.join(offsets, ["word", "_blk"]).select(
         "line_id", "pos", "word", (F.row_number().over(within) + F.col("_off")).cast("long").alias("count")

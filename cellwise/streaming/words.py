@@ -6,8 +6,8 @@ import sys
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +20,31 @@ from cellwise.sources.text import TEXT_LINES_SCHEMA, TEXT_SCHEMA
 from cellwise.streaming.common import batch_folder_sink, read_sink, read_stream, run_to_end
 
 # Functions of this module run inside Python workers; they travel with the
-# task by value, so executors need only numpy and pandas, not this package.
+# task by value, so executors need only pandas and pyarrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RUNNING_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+RANGE_SCHEMA = T.StructType([T.StructField(name, t) for name, t in (("word", T.StringType()), ("first", T.LongType()), ("last", T.LongType()))])
 STATE_SCHEMA = T.StructType([T.StructField("seen", T.LongType())])
 
+# Running counts that one row is expanded into at a time.
+CHUNK_COUNTS = 10_000
 
-def _emit_running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For m new occurrences of a word seen n times before, emit n+1 … n+m."""
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row (word, n) per distinct word of each batch."""
+    for batch in batches:
+        counts = batch.column(0).value_counts()
+        yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["word", "n"])
+
+
+def _next_range(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """For m new occurrences of a word seen n times before, the range n+1 … n+m."""
     (word,) = key
     seen = state.get[0] if state.exists else 0
-    m = sum(len(b) for b in batches)
-    state.update((seen + m,))
-    yield pd.DataFrame({"word": word, "count": np.arange(seen + 1, seen + m + 1, dtype=np.int64)})
+    last = seen + sum(int(b["n"].sum()) for b in batches)
+    state.update((last,))
+    yield pd.DataFrame({"word": [word], "first": [seen + 1], "last": [last]})
 
 
 def stream_running_counts(word_stream: DataFrame) -> DataFrame:
@@ -41,10 +52,18 @@ def stream_running_counts(word_stream: DataFrame) -> DataFrame:
 
     Keyed state holds one number per word in the state store, is kept in
     the checkpoint and never expires, so counts continue across restarts.
+
+    Occurrences are counted where they arrive, and the state gives each word
+    one range of new counts. Ranges are cut into chunks that are dealt over
+    the tasks before they become rows, so a frequent word isn't one task's work.
     """
-    return word_stream.select("word").groupBy("word").applyInPandasWithState(
-        _emit_running, RUNNING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    counted = word_stream.select("word").mapInArrow(_count_words, "word string, n long")
+    ranges = counted.groupBy("word").applyInPandasWithState(
+        _next_range, RANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    chunks = ranges.select("word", "last", F.explode(F.sequence("first", "last", F.lit(CHUNK_COUNTS))).alias("start"))
+    end = F.least(F.col("last"), F.col("start") + (CHUNK_COUNTS - 1))
+    return chunks.repartition("word", "start").select("word", F.explode(F.sequence("start", end)).alias("count"))
 
 
 def text_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:

@@ -89,3 +89,13 @@ def test_series_drift_halves_and_direction(spark):
     assert got[("b", "mem")] == (0, None, 2, 1.0, None, None)
     assert got[("b", "other")] == (1, 1.0, 1, 1.0, 0.0, None)
     assert len(got) == 4
+
+
+def test_lower_median_of_a_large_group_of_few_values_and_of_a_coarse_sketch(spark):
+    # Made-up values: one group repeats three values, the other has distinct values in no order.
+    few = spark.range(30_001).selectExpr("'few' AS g", "CAST(id % 3 AS DOUBLE) AS value")
+    many = spark.range(5_000).selectExpr("'many' AS g", "CAST((id * 7919) % 5000 AS DOUBLE) AS value")
+    values = few.unionByName(many)
+    for accuracy in (10_000, 10):
+        got = {r["g"]: (r["n"], r["lower_median"]) for r in ops.lower_median(values, ["g"], accuracy=accuracy).collect()}
+        assert got == {"few": (30_001, 1.0), "many": (5_000, 2499.0)}

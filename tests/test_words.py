@@ -37,7 +37,7 @@ def test_split_keeps_empty_pieces(lines):
 
 def test_running_counts_with_small_blocks(lines):
     w = ops.words(lines)
-    got = ops.running_word_counts(w, blocks=3).collect()
+    got = ops.running_word_counts(w, block_lines=30, group_blocks=3).collect()
     per_word = {}
     for r in sorted(got, key=lambda r: (r["line_id"], r["pos"])):
         per_word.setdefault(r["word"], []).append(r["count"])
@@ -93,3 +93,14 @@ def test_distinct_estimate(spark, small_dir):
     n_big = big.distinct().count()
     est = sketches.approx_distinct_words(big).first()["n_words"]
     assert abs(est - n_big) <= 0.05 * n_big
+
+
+def test_running_counts_over_many_blocks_and_groups(spark):
+    # Made-up lines: one word on every line, another on every third, one line without an id.
+    lines = [(i * 7, "hot rare" if i % 3 == 0 else "hot") for i in range(200)] + [(None, "hot")]
+    rows = ops.words(spark.createDataFrame(lines, "line_id long, text string"))
+    got = ops.running_word_counts(rows, block_lines=10, group_blocks=4).collect()
+    hot = {r["line_id"]: r["count"] for r in got if r["word"] == "hot"}
+    assert hot == {**{i * 7: i + 1 for i in range(200)}, None: 201}
+    rare = {r["line_id"]: r["count"] for r in got if r["word"] == "rare"}
+    assert rare == {i * 7: i // 3 + 1 for i in range(0, 200, 3)}
