@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cellwise.llm.workers import once_per_worker
 
 BATCH_BYTES = 1 << 20
-PIECE_CHARS = 1 << 14
+PIECE_CHARS = 1 << 9
 # A single blank between two ASCII letters. The model writes a blank as the
 # mark that begins the next word, and puts the same mark before a whole text.
 SAFE_CUT = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
