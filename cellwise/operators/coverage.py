@@ -6,11 +6,11 @@ All coverage questions share one plan shape:
    are reduced map-side before any shuffle;
 2. collapse towers to reach sites (largest usable range per position and
    radio, or per carrier too) — the reach test only grows with the range;
-3. one grid range join (:mod:`cellwise.operators.spatial`) yields the
-   reaching pairs;
-4. one aggregate per spot turns pairs into flags or counts; spots without
-   pairs enter that same aggregate as zero rows through a union, so no
-   outer join is needed.
+3. :func:`cellwise.operators.spatial.reached` finds the reached spots: whole
+   parts of grid cells at once, single pairs only along the edges of reach;
+4. one aggregate per spot turns them into flags or counts; spots out of reach
+   enter that same aggregate as zero rows through a union, so no outer join
+   is needed.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwise.operators.spatial import range_join, smallest_margin, tower_levels
+from cellwise.operators.spatial import reach_counts, reached, smallest_margin, tower_levels
 from cellwise.runtime import reliable_checkpoint
 from cellwise.operators.towers import (
     COVERAGE_RADIOS,
@@ -43,11 +43,7 @@ def eligible_towers(towers: DataFrame, mncs: Iterable[int] = ()) -> DataFrame:
 
 
 def _as_tower_side(sites: DataFrame) -> DataFrame:
-    renames = {"lon": "tower_lon", "lat": "tower_lat", "radio": "tower_radio", "mnc": "tower_mnc"}
-    for old, new in renames.items():
-        if old in sites.columns:
-            sites = sites.withColumnRenamed(old, new)
-    return sites
+    return sites.withColumnsRenamed({"lon": "tower_lon", "lat": "tower_lat"})
 
 
 def _any_row(df: DataFrame) -> DataFrame:
@@ -55,18 +51,18 @@ def _any_row(df: DataFrame) -> DataFrame:
     return df.limit(1).select(F.lit(1).alias("_any"))
 
 
-def reaching_pairs(spots_xy: DataFrame, sites: DataFrame, keys=None, raw: DataFrame | None = None) -> DataFrame:
-    """Range-join distinct spots to tower sites (columns renamed with ``tower_``).
+def reached_spots(spots_xy: DataFrame, sites: DataFrame, by: list[str], raw: DataFrame | None = None) -> DataFrame:
+    """(by…, lon, lat) of the distinct spots that sites with these values of ``by`` reach. Rows may repeat.
 
     ``raw`` are the towers the sites were collapsed from: their grid levels
     are read from them with a cheap projection instead of from the sites.
     """
     levels = tower_levels(raw, "lat", "range_m") if raw is not None else None
-    return range_join(spots_xy, _as_tower_side(sites), keys=keys, levels=levels)
+    return reached(spots_xy, _as_tower_side(sites), by, levels)
 
 
 def _flag(radio: str) -> F.Column:
-    return (F.col("tower_radio") == radio).cast("int")
+    return (F.col("radio") == radio).cast("int")
 
 
 def spot_coverage(towers: DataFrame, spots: DataFrame, mncs: Iterable[int] = ()) -> DataFrame:
@@ -86,11 +82,10 @@ def spot_coverage(towers: DataFrame, spots: DataFrame, mncs: Iterable[int] = ())
 def flags_for_spots(xy: DataFrame, sites: DataFrame, levels: list[int] | None = None) -> DataFrame:
     """(lon, lat, gsm, umts, lte) for distinct spots ``xy`` against reach sites (radio, lon, lat, range_m).
 
-    Reached flags come from the range join; every spot also enters the
-    final aggregate as a zero row, so unreached spots stay.
+    Every spot also enters the final aggregate as a zero row, so unreached
+    spots stay.
     """
-    pairs = range_join(xy, _as_tower_side(sites), levels=levels)
-    hits = pairs.select("lon", "lat", _flag("GSM").alias("gsm"), _flag("UMTS").alias("umts"), _flag("LTE").alias("lte"))
+    hits = reached(xy, _as_tower_side(sites), ["radio"], levels).select("lon", "lat", _flag("GSM").alias("gsm"), _flag("UMTS").alias("umts"), _flag("LTE").alias("lte"))
     zeros = xy.select("lon", "lat", F.lit(0).alias("gsm"), F.lit(0).alias("umts"), F.lit(0).alias("lte"))
     return (
         hits.unionByName(zeros)
@@ -106,7 +101,7 @@ def radio_coverage(towers: DataFrame, spots: DataFrame, radio: str = "LTE", mncs
     """
     sites = reach_sites(filter_radio(filter_carriers(towers, mncs), [radio]), ["radio"])
     xy = distinct_spots(spots)
-    hits = reaching_pairs(xy, sites, raw=filter_radio(filter_carriers(towers, mncs), [radio])).select(
+    hits = reached_spots(xy, sites, ["radio"], raw=filter_radio(filter_carriers(towers, mncs), [radio])).select(
         "lon", "lat", F.lit(True).alias("covered")
     )
     zeros = xy.select("lon", "lat", F.lit(False).alias("covered"))
@@ -148,10 +143,10 @@ def towers_in_range_counts(towers: DataFrame, spots: DataFrame, mncs: Iterable[i
     """
     elig = eligible_towers(towers, mncs)
     xy = distinct_spots(spots)
-    pairs = reaching_pairs(xy, weighted_sites(elig, ["radio"]), raw=elig)
+    counts = reach_counts(xy, _as_tower_side(weighted_sites(elig, ["radio"])), ["radio"], tower_levels(elig, "lat", "range_m"))
     cols = {"GSM": "n_gsm", "UMTS": "n_umts", "LTE": "n_lte"}
-    hits = pairs.select(
-        "lon", "lat", *[F.when(F.col("tower_radio") == r, F.col("n")).otherwise(0).alias(c) for r, c in cols.items()]
+    hits = counts.select(
+        "lon", "lat", *[F.when(F.col("radio") == r, F.col("n")).otherwise(0).alias(c) for r, c in cols.items()]
     )
     zeros = xy.select("lon", "lat", *[F.lit(0).cast("long").alias(c) for c in cols.values()])
     return hits.unionByName(zeros).groupBy("lon", "lat").agg(*[F.sum(c).cast("long").alias(c) for c in cols.values()])
@@ -164,9 +159,8 @@ def coverage_by_carrier(towers: DataFrame, spots: DataFrame) -> DataFrame:
     """
     elig = eligible_towers(towers)
     xy = distinct_spots(spots)
-    pairs = reaching_pairs(xy, reach_sites(elig, ["mnc", "radio"]), raw=elig)
-    hits = pairs.select(
-        F.col("tower_mnc").alias("mnc"), "lon", "lat",
+    hits = reached_spots(xy, reach_sites(elig, ["mnc", "radio"]), ["mnc", "radio"], raw=elig).select(
+        "mnc", "lon", "lat",
         _flag("GSM").alias("gsm"), _flag("UMTS").alias("umts"), _flag("LTE").alias("lte"),
     )
     # The carrier codes stay in the plan, as one array for all spots.
@@ -185,16 +179,16 @@ def coverage_by_carrier(towers: DataFrame, spots: DataFrame) -> DataFrame:
 def carrier_coverage_share(towers: DataFrame, spots: DataFrame) -> DataFrame:
     """Per carrier: all distinct spots, and those its GSM, UMTS, LTE (or any) towers reach.
 
-    Works from the reaching pairs only: the carrier × spot zeros of
+    Works from the reached spots only: the carrier × spot zeros of
     :func:`coverage_by_carrier` are never built.
     """
     elig = eligible_towers(towers)
     xy = distinct_spots(spots)
-    pairs = reaching_pairs(xy, reach_sites(elig, ["mnc", "radio"]), raw=elig)
-    per_spot = pairs.groupBy(F.col("tower_mnc").alias("mnc"), "lon", "lat").agg(
+    hits = reached_spots(xy, reach_sites(elig, ["mnc", "radio"]), ["mnc", "radio"], raw=elig)
+    per_spot = hits.groupBy("mnc", "lon", "lat").agg(
         *[F.max(_flag(r)).alias(r.lower()) for r in COVERAGE_RADIOS]
     )
-    reached = per_spot.groupBy("mnc").agg(
+    totals = per_spot.groupBy("mnc").agg(
         F.sum("gsm").alias("gsm_spots"),
         F.sum("umts").alias("umts_spots"),
         F.sum("lte").alias("lte_spots"),
@@ -202,7 +196,7 @@ def carrier_coverage_share(towers: DataFrame, spots: DataFrame) -> DataFrame:
     )
     carriers = elig.select("mnc").where(F.col("mnc").isNotNull()).distinct()
     n_spots = xy.agg(F.count("*").alias("n")).scalar()
-    return carriers.join(reached, "mnc", "left").select(
+    return carriers.join(totals, "mnc", "left").select(
         "mnc",
         n_spots.cast("long").alias("n_spots"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("gsm_spots", "umts_spots", "lte_spots", "any_spots")],
@@ -214,17 +208,9 @@ def area_reach(towers: DataFrame, spots: DataFrame) -> DataFrame:
     elig = eligible_towers(towers)
     key = ["mcc", "mnc", "area"]
     n_towers = elig.groupBy(*key).agg(F.count("*").alias("n_towers"))
-    sites = reach_sites(elig, key).withColumnRenamed("mcc", "tower_mcc").withColumnRenamed("area", "tower_area")
-    pairs = reaching_pairs(distinct_spots(spots), sites, raw=elig)
-    reached = (
-        pairs.select(
-            F.col("tower_mcc").alias("mcc"), F.col("tower_mnc").alias("mnc"), F.col("tower_area").alias("area"), "lon", "lat"
-        )
-        .distinct()
-        .groupBy(*key)
-        .agg(F.count("*").alias("n_spots"))
-    )
-    return n_towers.join(reached, key, "left").select(
+    hits = reached_spots(distinct_spots(spots), reach_sites(elig, key), key, raw=elig)
+    found = hits.distinct().groupBy(*key).agg(F.count("*").alias("n_spots"))
+    return n_towers.join(found, key, "left").select(
         *key, "n_towers", F.coalesce("n_spots", F.lit(0)).cast("long").alias("n_spots")
     )
 
@@ -235,22 +221,17 @@ def coverage_growth(towers: DataFrame, spots: DataFrame, existed: F.Column) -> D
     ``existed`` tells, per tower row, whether the tower was part of the
     earlier network (for example, created by a cutoff date). Counts are of
     distinct spots: reached by some tower of the radio in the earlier
-    network, by some tower now, and reached now but not before. One range
-    join serves both states: each site keeps its largest range overall and
-    its largest range among earlier rows, the join runs on the larger, and
-    the earlier flag is the same test against the earlier range. Every
-    radio gets a row, with zeros where nothing is reached.
+    network, by some tower now, and reached now but not before. Earlier
+    towers take part twice, once for each state of the network. Every radio
+    gets a row, with zeros where nothing is reached.
     """
     elig = eligible_towers(towers).where(usable_range())
-    sites = elig.groupBy("radio", "lon", "lat").agg(
-        F.max("range_m").alias("range_m"),
-        F.max(F.when(existed, F.col("range_m"))).alias("early_range_m"),
-    )
+    states = F.when(existed, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+    sites = reach_sites(elig.withColumn("early", F.explode(states)), ["radio", "early"])
     xy = distinct_spots(spots)
-    pairs = reaching_pairs(xy, sites, raw=elig)
-    early_hit = (F.col("distance_m") - F.col("early_range_m") <= 0).cast("int")
-    per_spot = pairs.groupBy("lon", "lat", "tower_radio").agg(F.coalesce(F.max(early_hit), F.lit(0)).alias("_early"))
-    per_radio = per_spot.groupBy(F.col("tower_radio").alias("radio")).agg(
+    hits = reached_spots(xy, sites, ["radio", "early"], raw=elig)
+    per_spot = hits.groupBy("lon", "lat", "radio").agg(F.max(F.col("early").cast("int")).alias("_early"))
+    per_radio = per_spot.groupBy("radio").agg(
         F.count("*").alias("covered_now"), F.sum("_early").alias("covered_at_cutoff")
     )
     radios = F.explode(F.array(*[F.lit(r) for r in COVERAGE_RADIOS])).alias("radio")

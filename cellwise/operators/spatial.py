@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cellwise.functions.geo import EARTH_RADIUS_M, haversine_m
+from cellwise.runtime import reliable_checkpoint
 
 # Longitude cells around the globe at the finest level, and the number of
 # levels; level l cells are 4^l times as wide as level 0 cells.
@@ -68,37 +69,39 @@ def _lat_index(lat_c: Column, size: Column) -> Column:
     return F.floor((lat_c + 90.0) / size)
 
 
-def tower_cells(towers: DataFrame, lon: str, lat: str, range_col: str) -> DataFrame:
-    """Explode towers into the grid cells their reach touches, adding _lvl, _cx, _cy."""
-    r = F.col(range_col)
-    usable = (
-        ~F.isnan(r) & (r >= 0) & ~F.isnan(F.col(lon)) & ~F.isnan(F.col(lat))
-        & F.col(lon).isNotNull() & F.col(lat).isNotNull()
-    )
-    t = towers.where(usable)
-    lat_c = canonical_lat(F.col(lat))
-    lon_c = canonical_lon(F.col(lon), F.col(lat))
+def _reach_box(lat: Column, r: Column) -> tuple[Column, Column, Column, Column]:
+    """Half height and half width in degrees of the box around a reach of ``r`` metres, whether it holds a pole, and its grid level."""
+    lat_c = canonical_lat(lat)
     delta = r / EARTH_RADIUS_M
     half_h = F.degrees(delta) * (1 + PAD_REL) + PAD_DEG
     polar = (lat_c + half_h >= 90.0) | (lat_c - half_h <= -90.0)
     half_w = F.when(polar, F.lit(180.0)).otherwise(
-        F.degrees(F.asin(F.least(F.lit(1.0), F.sin(delta) / F.cos(F.radians(lat_c)))))
-        * (1 + PAD_REL)
-        + PAD_DEG
+        F.degrees(F.asin(F.least(F.lit(1.0), F.sin(delta) / F.cos(F.radians(lat_c))))) * (1 + PAD_REL) + PAD_DEG
     )
     need = F.greatest(half_h, half_w / MAX_LON_SPAN_CELLS)
     level = F.least(
         F.lit(LEVELS - 1),
         F.greatest(F.lit(0), F.ceil(F.log(4.0, need / BASE_CELL_DEG)).cast("int")),
     )
-    t = t.select(
+    return half_h, half_w, polar, F.coalesce(level, F.lit(0))
+
+
+def tower_cells(towers: DataFrame, lon: str, lat: str, range_col: str) -> DataFrame:
+    """Explode towers into the grid cells their reach touches, adding _lvl, _cx, _cy."""
+    r = F.col(range_col)
+    usable = (
+        ~F.isnan(r) & (r >= 0) & ~F.isnan(F.col(lon)) & ~F.isnan(F.col(lat))
+        & F.col(lon).isNotNull() & F.col(lat).isNotNull()
+    )
+    half_h, half_w, polar, level = _reach_box(F.col(lat), r)
+    t = towers.where(usable).select(
         "*",
-        lat_c.alias("_lat_c"),
-        lon_c.alias("_lon_c"),
+        canonical_lat(F.col(lat)).alias("_lat_c"),
+        canonical_lon(F.col(lon), F.col(lat)).alias("_lon_c"),
         half_h.alias("_hh"),
         half_w.alias("_hw"),
         polar.alias("_polar"),
-        F.coalesce(level, F.lit(0)).alias("_lvl"),
+        level.alias("_lvl"),
     )
     size = cell_size(F.col("_lvl"))
     n = lon_cells(F.col("_lvl"))
@@ -118,22 +121,6 @@ def tower_cells(towers: DataFrame, lon: str, lat: str, range_col: str) -> DataFr
     return exploded.drop("_lat_c", "_lon_c", "_hh", "_hw", "_polar")
 
 
-def _level_expr(lat: Column, r: Column) -> Column:
-    lat_c = canonical_lat(lat)
-    delta = r / EARTH_RADIUS_M
-    half_h = F.degrees(delta) * (1 + PAD_REL) + PAD_DEG
-    polar = (lat_c + half_h >= 90.0) | (lat_c - half_h <= -90.0)
-    half_w = F.when(polar, F.lit(180.0)).otherwise(
-        F.degrees(F.asin(F.least(F.lit(1.0), F.sin(delta) / F.cos(F.radians(lat_c))))) * (1 + PAD_REL) + PAD_DEG
-    )
-    need = F.greatest(half_h, half_w / MAX_LON_SPAN_CELLS)
-    level = F.least(
-        F.lit(LEVELS - 1),
-        F.greatest(F.lit(0), F.ceil(F.log(4.0, need / BASE_CELL_DEG)).cast("int")),
-    )
-    return F.coalesce(level, F.lit(0))
-
-
 def tower_levels(towers: DataFrame, lat: str, range_col: str, lon: str = "lon") -> list[int]:
     """The grid levels a tower table uses (at most ``LEVELS`` small integers).
 
@@ -150,15 +137,15 @@ def levels_for_radii(towers: DataFrame, lat: str, range_col: str, radii) -> dict
     widened = towers.where(usable).select(
         F.col(lat).alias("_lat"), F.explode(F.array(*[F.lit(float(x)) for x in radii])).alias("_rho"), r.alias("_r")
     ).where(F.col("_r") + F.col("_rho") >= 0)
-    found = widened.select("_rho", _level_expr(F.col("_lat"), F.col("_r") + F.col("_rho")).alias("_lvl")).distinct()
+    found = widened.select("_rho", _reach_box(F.col("_lat"), F.col("_r") + F.col("_rho"))[3].alias("_lvl")).distinct()
     out: dict[float, list[int]] = {float(x): [] for x in radii}
     for row in found.collect():
         out[float(row["_rho"])].append(int(row["_lvl"]))
     return {k: sorted(v) for k, v in out.items()}
 
 
-def spot_cells(spots: DataFrame, lon: str, lat: str, levels: list[int]) -> DataFrame:
-    """Give each spot its one cell at every level in ``levels``."""
+def spot_cells(spots: DataFrame, lon: str, lat: str, levels: list[int], parts: int = 1) -> DataFrame:
+    """Give each spot its one cell at every level in ``levels``, each cell cut into ``parts`` by ``parts``."""
     s = spots.where(
         F.col(lon).isNotNull() & F.col(lat).isNotNull() & ~F.isnan(F.col(lon)) & ~F.isnan(F.col(lat))
     )
@@ -166,8 +153,8 @@ def spot_cells(spots: DataFrame, lon: str, lat: str, levels: list[int]) -> DataF
     lon_c = canonical_lon(F.col(lon), F.col(lat))
     per_level = []
     for lvl in levels:
-        size = BASE_CELL_DEG * (4.0**lvl)
-        n = FINEST_LON_CELLS >> (2 * lvl)
+        size = BASE_CELL_DEG * (4.0**lvl) / parts
+        n = (FINEST_LON_CELLS >> (2 * lvl)) * parts
         per_level.append(
             F.struct(
                 F.lit(lvl).alias("_lvl"),
@@ -222,6 +209,70 @@ def range_join(
     return joined.where(hit).drop("_lvl", "_cx", "_cy", "_t_lvl", "_t_cx", "_t_cy")
 
 
+# The reach tests of a cell are settled in this many parts by as many.
+PARTS = 4
+
+
+def _parts_in_reach(spot_parts: DataFrame, towers: DataFrame) -> DataFrame:
+    """(tower columns, _lvl, _cx, _cy, _whole): the parts of cells with spots that each tower's reach touches.
+
+    ``_whole`` is true if the tower reaches all of the part. By the triangle inequality that holds when the distance
+    to its middle plus its half diagonal is within the range.
+    """
+    parent = [F.call_function("shiftright", F.col(c), F.lit(2)).alias(p) for c, p in (("_cx", "_px"), ("_cy", "_py"))]
+    occupied = spot_parts.select("_lvl", "_cx", "_cy").distinct().select("*", *parent)
+    t = tower_cells(towers, "tower_lon", "tower_lat", "range_m").withColumnsRenamed({"_cx": "_px", "_cy": "_py"})
+    size = cell_size(F.col("_lvl")) / PARTS
+    lat = F.lit(-90.0) + (F.col("_cy") + 0.5) * size
+    middle = haversine_m(F.lit(-180.0) + (F.col("_cx") + 0.5) * size, lat, F.col("tower_lon"), F.col("tower_lat"))
+    # No parallel within the part is longer than this share of the equator.
+    widest = F.least(F.lit(1.0), F.abs(F.cos(F.radians(lat))) + F.radians(size) / 2)
+    half = 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sin(F.radians(size) / 4) * F.sqrt(1 + widest * widest))) + BOUND_SLACK_M
+    touched = t.join(occupied, ["_lvl", "_px", "_py"]).select("*", middle.alias("_middle"), half.alias("_half"))
+    return (
+        touched.where(F.isnan("_middle") | (F.col("_middle") - F.col("_half") <= F.col("range_m")))
+        .withColumn("_whole", ~F.isnan("_middle") & (F.col("_middle") + F.col("_half") <= F.col("range_m")))
+        .drop("_px", "_py", "_middle", "_half")
+    )
+
+
+def _reached_one_by_one(spot_parts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Spots with the towers that reach them, of those that touch their part of a cell."""
+    distance = haversine_m("lon", "lat", "tower_lon", "tower_lat")
+    return spot_parts.join(edges, ["_lvl", "_cx", "_cy"]).where(distance - F.col("range_m") <= 0)
+
+
+def reached(spots: DataFrame, towers: DataFrame, by: list[str], levels: list[int] | None = None) -> DataFrame:
+    """(by…, lon, lat): the spots that some tower with these values of ``by`` reaches. Rows may repeat.
+
+    ``spots`` has lon and lat, ``towers`` has ``by``, tower_lon, tower_lat and range_m. Where one tower reaches a
+    whole part of a cell, its spots are settled by an equi-join, however many towers overlap there. Only spots in
+    parts that no tower with the same ``by`` fills are tested against single towers.
+    """
+    levels = levels or tower_levels(towers, "tower_lat", "range_m", lon="tower_lon") or [0]
+    spot_parts = spot_cells(spots.select("lon", "lat"), "lon", "lat", levels, PARTS)
+    touched = reliable_checkpoint(spots.sparkSession)(_parts_in_reach(spot_parts, towers))  # read three times below
+    place = ["_lvl", "_cx", "_cy"]
+    filled = touched.where("_whole").select(*by, *place).distinct()
+    edges = touched.where("not _whole").join(filled, [*by, *place], "left_anti")
+    found = [spot_parts.join(filled, place), _reached_one_by_one(spot_parts, edges)]
+    return found[0].select(*by, "lon", "lat").unionByName(found[1].select(*by, "lon", "lat"))
+
+
+def reach_counts(spots: DataFrame, towers: DataFrame, by: list[str], levels: list[int] | None = None) -> DataFrame:
+    """(by…, lon, lat, n): numbers that add up to the sum of ``n`` over the towers that reach each spot.
+
+    As :func:`reached`, but the towers that fill a part of a cell are added up once for all of its spots.
+    """
+    levels = levels or tower_levels(towers, "tower_lat", "range_m", lon="tower_lon") or [0]
+    spot_parts = spot_cells(spots.select("lon", "lat"), "lon", "lat", levels, PARTS)
+    touched = reliable_checkpoint(spots.sparkSession)(_parts_in_reach(spot_parts, towers))
+    place = ["_lvl", "_cx", "_cy"]
+    filled = touched.where("_whole").groupBy(*by, *place).agg(F.sum("n").alias("n"))
+    found = [spot_parts.join(filled, place), _reached_one_by_one(spot_parts, touched.where("not _whole"))]
+    return found[0].select(*by, "lon", "lat", "n").unionByName(found[1].select(*by, "lon", "lat", "n"))
+
+
 # Slack, in metres, added to every pruning test of the margin search so that
 # rounding in the distance formula never drops the best cell.
 BOUND_SLACK_M = 1.0

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwise.operators import coverage as cov
-from cellwise.operators.spatial import range_join
+from cellwise.operators.spatial import _parts_in_reach, range_join, reach_counts, reached, spot_cells
 
 TOWER_SCHEMA = "radio string, mnc int, lon double, lat double, range_m double"
 SPOT_SCHEMA = "spot_id long, lon double, lat double"
@@ -197,3 +197,28 @@ def test_coverage_growth_counts_spots_before_and_now(spark):
     )
     got = {r["radio"]: tuple(r)[1:] for r in cov.coverage_growth(towers, spots, F.col("early")).collect()}
     assert got == {"GSM": (4, 1, 2, 1), "UMTS": (4, 0, 0, 0), "LTE": (4, 0, 1, 1)}
+
+
+def test_reached_and_counts_equal_brute_force_worldwide(spark):
+    towers, spots = _random_world(5, 400, 500)
+    tdf = spark.createDataFrame(towers, "radio string, cell int, tower_lon double, tower_lat double, range_m double")
+    sdf = spark.createDataFrame(spots, SPOT_SCHEMA)
+    expected = {}
+    for x, y in {(x, y) for _, x, y in spots}:
+        for radio, _, tower_x, tower_y, r in towers:
+            if hav(x, y, tower_x, tower_y) - r <= 0:
+                expected[radio, x, y] = expected.get((radio, x, y), 0) + 1
+    assert {tuple(row) for row in reached(sdf, tdf, ["radio"]).collect()} == set(expected)
+    counts = reach_counts(sdf.select("lon", "lat").distinct(), tdf.withColumn("n", F.lit(1)), ["radio"])
+    assert {tuple(row)[:3]: row["n"] for row in counts.groupBy("radio", "lon", "lat").agg(F.sum("n").alias("n")).collect()} == expected
+
+
+def test_reach_work_does_not_grow_with_spots_in_one_place(spark):
+    towers = spark.range(200).selectExpr("'GSM' radio", "13.4 + id / 1e5 tower_lon", "52.5D tower_lat", "3000D range_m")
+    sizes = []
+    for n in (50, 5000):
+        spots = spark.range(n).selectExpr(f"13.4 + id * 1e-3 / {n} lon", "52.5D lat")
+        parts = spot_cells(spots, "lon", "lat", [1, 2], 4)
+        sizes.append(_parts_in_reach(parts, towers).count())
+        assert reached(spots, towers, ["radio"]).distinct().count() == n
+    assert sizes[0] == sizes[1] <= 400
