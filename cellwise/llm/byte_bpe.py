@@ -9,7 +9,7 @@ the part near it is computed again.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,10 @@ from cellwise.llm.workers import once_per_worker
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How far the pattern looks past the end of a match, at most.
 LOOK_AHEAD = 3
-KEPT_PIECES = 1 << 20
-KEPT_PAIRS = 1 << 22
+KEPT_PIECES = 1 << 17
+KEPT_PAIRS = 1 << 19
+# Texts of more characters are split piece by piece, not into one list of all pieces.
+LONG_TEXT = 1 << 16
 
 
 class Vocabulary:
@@ -97,18 +99,22 @@ class Vocabulary:
 
 
 class PieceCache(dict):
-    """Packed ids of text pieces, computed at first use and forgotten when there are too many."""
+    """Packed ids of text pieces, computed at first use. When there are too many, those not used for long are forgotten."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
-            self.clear()
-        packed = self.vocabulary.packed
-        ids = b"".join([packed[token] for token in self.vocabulary.encode_piece(piece.encode())])
+        ids = self.older.get(piece)
+        if ids is None:
+            packed = self.vocabulary.packed
+            ids = b"".join([packed[token] for token in self.vocabulary.encode_piece(piece.encode())])
         if len(piece) < 64:
+            if len(self) >= KEPT_PIECES:
+                self.older = dict(self)
+                self.clear()
             self[piece] = ids
         return ids
 
@@ -170,7 +176,11 @@ def encoder(spark: SparkSession, rank_file: bytes, pattern: str = SPLIT_PATTERN)
         import regex
 
         pieces = once_per_worker(("bpe", hash(shared.value)), lambda: PieceCache(Vocabulary(shared.value)))
-        split, ids = regex.compile(pattern).findall, pieces.__getitem__
+        matcher, ids = regex.compile(pattern), pieces.__getitem__
+
+        def split(text: str) -> Iterable[str]:
+            return matcher.findall(text) if len(text) <= LONG_TEXT else (match.group() for match in matcher.finditer(text))
+
         for column in columns:
             yield pa.array([b"".join(map(ids, split(text.as_py() or ""))) for text in column], pa.binary())
 
