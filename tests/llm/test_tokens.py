@@ -30,6 +30,13 @@ def test_documents_match_the_library_and_decode(docs, texts):
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_long_texts_are_encoded_whole(spark):
+    text = " ".join(f"word{i}  it's\n {i * 7}," for i in range(6000))
+    assert len(text) > byte_bpe.LONG_TEXT
+    row = byte_bpe.encoded(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS).first()
+    assert np.frombuffer(row.token_ids, "<u4").tolist() == REFERENCE.encode_ordinary(text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(TEXT, TEXT, TEXT, st.data())
 def test_appends_and_edits_equal_a_fresh_encoding(text, more, other, data):
