@@ -3,9 +3,10 @@
 A grouped prefix join. The n-grams of a document are put in one order for the
 whole corpus, rare ones first. Two similar documents then share an n-gram among
 the first few of each, the prefix. Documents with the same size and prefix form
-one group, so copies cost no more than one document. Pairs of
-groups that share a prefix n-gram are filtered by their sizes and by a bit
-signature that bounds how much their sets differ. Groups that may be similar,
+one group, so copies cost no more than one document. Pairs of groups that share
+a prefix n-gram are filtered by their sizes and by bit signatures that bound how
+much their sets differ. The sets of a group can differ beyond the prefix, so a
+pair stays if any of their signatures allow it. Groups that may be similar,
 directly or over others, form a cluster. Only within clusters are the members'
 full sets compared, and links are merged into classes without listing the pairs.
 """
@@ -80,13 +81,16 @@ def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         a, b = a[a != b], b[a != b]
 
 
-def possible_links(keys: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, percent: int) -> np.ndarray:
-    """Label rows, sorted by key, so that rows of one key that may be similar have one label.
+def possible_links(keys: np.ndarray, groups: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, percent: int) -> np.ndarray:
+    """Label rows, sorted by key and group, so that rows of one key that may be similar have one label.
 
-    Each row is tried with the next one, then with the one after it, and so on within its key; rows that already have
-    one label are not tried again.
+    Rows of one group have one label from the start. Each row is tried with the next one, then with the one after it,
+    and so on within its key; rows that already have one label are not tried again.
     """
-    label, rows, step = np.arange(len(keys)), np.arange(len(keys)), 1
+    rows, step = np.arange(len(keys)), 1
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1])
+    label = np.maximum.accumulate(np.where(new, rows, 0))
     while True:
         rows = rows[rows + step < len(keys)]
         rows = rows[keys[rows] == keys[rows + step]]
@@ -204,8 +208,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         for table in whole_groups(batches, "home"):
             signs = text_bytes(table.column("sign"))[0].view(np.uint64).reshape(len(table), -1)
             groups = table.column("grp").to_numpy()
-            label = possible_links(table.column("home").to_numpy(), table.column("n").to_numpy().astype(np.int64), signs, percent)
-            some = label != np.arange(len(label))
+            label = possible_links(table.column("home").to_numpy(), groups, table.column("n").to_numpy().astype(np.int64), signs, percent)
+            some = groups != groups[label]
             yield pa.RecordBatch.from_arrays([pa.array(groups[some]), pa.array(groups[label[some]])], names=["a", "b"])
 
     def in_blocks(rows: DataFrame, key: str) -> DataFrame:
@@ -217,12 +221,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # One row for each different set; groups hold the sets of one size and prefix.
     filled = members.where("n > 0")
     sets = filled.groupBy("grp", "same").agg(F.count("*").alias("copies"))
-    groups = filled.select("grp", "n", "prefix", "sign").dropDuplicates(["grp"])
-    lists = groups.select("grp", F.explode("prefix").alias("gram"))
+    # A group is tried with every different signature of its sets, since any of them can be the similar one.
+    signed = filled.select("grp", "n", "prefix", "sign").dropDuplicates(["grp", "sign"]).withColumn("part", F.xxhash64("grp", "sign"))
+    lists = signed.select("grp", "part", F.explode("prefix").alias("gram"))
     blocks = F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
-    common = lists.groupBy("gram").agg(F.count("*").alias("groups"), blocks).where("groups > 1")
-    homes = in_blocks(lists.join(common, "gram"), "grp").select("grp", F.when(F.col("blocks") == 1, F.col("gram")).otherwise(F.xxhash64("gram", "i", "j")).alias("home"))
-    candidates = homes.join(groups.select("grp", "n", "sign"), "grp").repartition("home").sortWithinPartitions("home")
+    common = lists.groupBy("gram").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), blocks).where("low < high").select("gram", "blocks")
+    homes = in_blocks(lists.join(common, "gram"), "part").select("part", F.when(F.col("blocks") == 1, F.col("gram")).otherwise(F.xxhash64("gram", "i", "j")).alias("home"))
+    candidates = homes.join(signed.select("part", "grp", "n", "sign"), "part").repartition("home").sortWithinPartitions("home", "grp")
     clusters = components(candidates.select("home", "grp", "n", "sign").mapInArrow(filter_pairs, "a long, b long"))
     sets = sets.join(clusters, sets["grp"] == clusters["id"], "left").select("same", "copies", F.coalesce("root", "grp").alias("cluster"))
     several = sets.groupBy("cluster").agg(F.count("*").alias("m")).where("m > 1")

@@ -1,5 +1,6 @@
 """Repeated passages, strings and similar documents against brute force."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -8,6 +9,7 @@ import pytest
 
 from cellwise.llm import ngram_join, passage_dedup, string_dedup
 from cellwise.llm.components import components
+from tests.llm.conftest import prose
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -46,10 +48,8 @@ def test_strings(docs, texts, monkeypatch, hot):
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == sorted(expected)
 
 
-@pytest.mark.parametrize("block", [ngram_join.BLOCK, 2])
-@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80), (2, 40)])
-def test_similar_documents(docs, texts, monkeypatch, block, words, percent):
-    monkeypatch.setattr(ngram_join, "BLOCK", block)
+def similar(texts: list[tuple[int | None, str | None]], words: int, percent: int) -> list[str]:
+    """The expected rows, by comparing all pairs of texts."""
     sets = []
     for _, t in texts:
         w = WORDS.findall((t or "").lower())
@@ -62,9 +62,33 @@ def test_similar_documents(docs, texts, monkeypatch, block, words, percent):
             label = [label[a] if x == label[b] else x for x in label]
     ids = [i for i, _ in texts]
     least = [min((i for i, x in zip(ids, label) if x == mine and i is not None), default=None) for mine in label]
-    expected = sorted(map(str, zip(ids, map(len, sets), least, [links[k] for k in range(len(sets))])))
+    return sorted(map(str, zip(ids, map(len, sets), least, [links[k] for k in range(len(sets))])))
+
+
+@pytest.mark.parametrize("block", [ngram_join.BLOCK, 2])
+@pytest.mark.parametrize("words, percent", [(4, 85), (5, 80), (2, 40)])
+def test_similar_documents(docs, texts, monkeypatch, block, words, percent):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     rows = ngram_join.near_duplicates(docs, words, percent).collect()
-    assert sorted(str((r.doc_id, r.n_shingles, r.component_id, r.n_links)) for r in rows) == expected
+    assert sorted(str((r.doc_id, r.n_shingles, r.component_id, r.n_links)) for r in rows) == similar(texts, words, percent)
+
+
+@pytest.mark.parametrize("block", [ngram_join.BLOCK, 4])
+def test_edited_versions_that_have_copies(spark, monkeypatch, block):
+    """Versions with equal prefixes can differ in the rest, and each may be similar to others. All texts are made up."""
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    monkeypatch.setattr(ngram_join, "PACKED", 1)
+    rng, texts = random.Random(11), []
+    for family in range(20):
+        versions = [prose(1000 + family, 90)]
+        for version in range(8):
+            edited = list(rng.choice(versions))
+            edited[rng.randrange(90)] = f"new{family}x{version}"
+            versions.append(edited)
+        texts += [" ".join(words) for words in versions] * 2
+    rows = list(enumerate(texts))
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4, percent=85).collect()
+    assert sorted(str((r.doc_id, r.n_shingles, r.component_id, r.n_links)) for r in found) == similar(rows, 4, 85)
 
 
 def test_empty_tables(docs):
