@@ -1,8 +1,9 @@
 """Finding copies of benchmark items in training documents, edited ones included.
 
-The rarest word n-grams of each item are its seeds. Where a document holds a
-seed, the passage around it is aligned with the item by the Smith-Waterman
-method, which scores the best local match with words changed, left out or put in.
+All word n-grams of an item are its seeds. Where a document holds a seed, and
+enough of the item's words around it, the passage is aligned with the item by the
+Smith-Waterman method, which scores the best local match with words changed, left
+out or put in.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.llm.hashing import ALPHANUMERIC, span_hashes, window_hashes, whole_windows, word_spans
@@ -69,9 +70,10 @@ def contaminated(
 ) -> DataFrame:
     """(id, item, similarity, end_word): the rows of ``docs`` that hold a benchmark item, with each item's best match.
 
-    ``similarity`` is the alignment score as a share of that of an exact copy. Items with fewer than three words have
-    no seeds and are never found; null texts hold nothing. Repeated rows of either table are reported once. Empty
-    tables give an empty result, and other columns are not looked at.
+    ``similarity`` is the alignment score as a share of that of an exact copy. A passage is only
+    found if it has three words in a row in common with the item, so items with fewer words never are; null texts hold
+    nothing. Repeated rows of either table are reported once. Empty tables give an empty result, and other columns are
+    not looked at.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
@@ -115,12 +117,9 @@ def contaminated(
                 )
 
     hits = rows.select("row", "text").mapInArrow(seen_grams, "row long, gram long, at int")
-    frequency = hits.groupBy("gram").agg(F.count("*").alias("n"))
-    rarest = Window.partitionBy("key").orderBy("n", "place")
-    seeds = grams.join(frequency, "gram").withColumn("rank", F.row_number().over(rarest)).where("2 * rank <= size + 1").select("key", "size", "gram", "place")
     # Hits of one copy lie on nearly one diagonal; a stretch of diagonals makes one passage.
     stretch = F.floor((F.col("at") - F.col("place")) / (F.col("size") + MARGIN)).cast("int")
-    passages = hits.join(seeds, "gram").select("row", "key", stretch.alias("stretch")).distinct()
+    passages = hits.join(grams, "gram").select("row", "key", stretch.alias("stretch")).distinct()
     wanted = passages.join(items.select("item", "key", "words"), "key").groupBy("row").agg(F.collect_list(F.struct("item", "words", "stretch")).alias("wanted"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +132,10 @@ def contaminated(
                     for one in asked.values.to_pylist():
                         step = len(one["words"]) + MARGIN
                         first = max(0, one["stretch"] * step - MARGIN)
-                        pairs.append((a + row, one["item"], np.array(one["words"]), text[first : (one["stretch"] + 2) * step + MARGIN], first))
+                        item, passage = np.array(one["words"]), text[first : (one["stretch"] + 2) * step + MARGIN]
+                        # The score can't exceed the share of the item's words that the passage holds.
+                        if np.isin(item, passage).mean() >= similarity:
+                            pairs.append((a + row, one["item"], item, passage, first))
                 for i in range(0, len(pairs), PAIRS):
                     row, item, asked, passage, first = zip(*pairs[i : i + PAIRS])
                     score, end = local_alignments(asked, passage)

@@ -38,6 +38,14 @@ def test_exact_and_edited_benchmark_copies_are_found(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == decontamination.contaminated(docs.limit(0), items).count() == 0
 
 
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    item = prose(5, 40)
+    edited = [w if i % 5 else f"new{i}" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited)), (3, " ".join(prose(8, 400)))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id: r.similarity for r in decontamination.contaminated(docs, items).collect()} == {1: 1, 2: 57 / 80}
+
+
 def test_alignment_scores_equal_the_plain_recursion():
     rng = random.Random(4)
     for _ in range(60):
