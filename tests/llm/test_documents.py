@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellwise.llm import decontamination, line_dedup, quality, sharding, top_k
 from tests.llm.conftest import prose
 
@@ -46,6 +47,15 @@ def test_edited_copies_are_found_beside_exact_ones(spark):
     assert {r.doc_id: r.similarity for r in decontamination.contaminated(docs, items).collect()} == {1: 1, 2: 57 / 80}
 
 
+def test_benchmark_copies_without_an_id_are_dropped(spark, scratch):
+    item = " ".join(prose(5, 40))
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, item), (None, "no copy"), (None, None), (1, item), (1, "no copy"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_copies(spark, docs, scratch).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, (row for row in rows if row[1] != item)))
+
+
 def test_alignment_scores_equal_the_plain_recursion():
     rng = random.Random(4)
     for _ in range(60):
