@@ -8,16 +8,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.llm import byte_bpe, decontamination, line_dedup, ngram_join, passage_dedup, quality, sharding, string_dedup, token_counts, top_k
+from cellwise.llm import byte_bpe, decontamination, line_dedup, manifest, ngram_join, passage_dedup, quality, sharding, string_dedup
+from cellwise.llm import token_counts, top_k, url_filter, whitening
 from cellwise.runtime import reliable_checkpoint
 from cellwise.sources.tables import read_table
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# Which sites and languages to crawl: verdict, host with all hosts below it, start of the path.
+URL_RULES = (
+    ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"), ("block", "net", "/fr/"),
+)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -89,3 +96,34 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.quantized(F.col("embedding")).alias("vector"))
     return top_k.top_k(vectors, F.col("vec_id") % 50 == 0, k=5).select("query_id", "rank", "vec_id", "score")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in whitened coordinates: up to 16 principal components of unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", whitening.quantized(F.col("embedding"), 64, 1000000).alias("vector"))
+    return whitening.whitened(vectors)
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL rules allow each web page, and by which rule."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents, tried out on copies of which half have lost their line ends.
+
+    ``folded_root`` is the root that the proof gives for the copy, and ``verified`` whether it is the true one.
+    """
+    docs = read_table(spark, data_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return manifest.digest(*(manifest.field(value) for value in (F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)))
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(changed & F.contains("text", F.lit("\n")), leaf(F.replace("text", F.lit("\n"), F.lit(""))))
+    proofs = manifest.manifest(docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), copy.alias("copy")), "source", "doc_id", "leaf")
+    proofs = proofs.withColumn("folded_root", manifest.folded(F.coalesce("copy", "leaf"), F.col("path")))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
