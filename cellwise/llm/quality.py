@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwise.llm.hashing import span_hashes, word_spans
-from cellwise.llm.workers import slices_by_bytes, text_bytes
+from cellwise.llm.workers import forget_worker_state, slices_by_bytes, text_bytes
 
 PASSAGE_WORDS = 64
 HIDDEN = 24
 ATTENTION = 12
 EPOCHS = 250
 MAX_DOCUMENTS = 4000
+MAX_PASSAGES = 512
+# Bytes of text whose features are computed at a time; they take about 75 times as much memory.
+SLICE_BYTES = 1 << 18
 
 # Kinds of bytes: lower, upper, digit, blank, line end, comma and stop, other marks in pairs, bytes beyond ASCII.
 KINDS = np.full(256, 7, np.uint8)
@@ -79,6 +82,23 @@ def passage_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return features, at
 
 
+def passage_slices(data: np.ndarray, offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first, last, features, passages before each text) for runs of texts of about ``limit`` bytes.
+
+    A longer text comes in several parts, one after the other, cut where a passage begins or, in words of that length,
+    within one.
+    """
+    for a, b in slices_by_bytes(offsets, limit):
+        start, end = int(offsets[a]), int(offsets[b])
+        while end - start > limit:
+            starts, _, _ = word_spans(data[start : start + limit], np.array([0, limit]))
+            whole = (len(starts) - 1) // PASSAGE_WORDS * PASSAGE_WORDS
+            cut = start + (int(starts[whole]) if whole > 0 else limit)
+            yield a, b, *passage_features(data[start:cut], np.array([0, cut - start]))
+            start = cut
+        yield a, b, *passage_features(data[start:end], np.maximum(offsets[a : b + 1], start) - start)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -92,16 +112,31 @@ class AttentionModel:
     def _forward(self, features: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
         w, starts = self.weights, at[:-1]
         x = (features - self.mean) / self.scale
-        code = np.tanh(x @ w["encode"] + w["encode_bias"])
-        view, gate = np.tanh(code @ w["view"]), _sigmoid(code @ w["gate"])
+        code, view, gate = self._encode(x)
         energy = (view * gate) @ w["attend"]
         energy = np.exp(energy - np.repeat(np.maximum.reduceat(energy, starts), np.diff(at)))
         share = energy / np.repeat(np.add.reduceat(energy, starts), np.diff(at))
         bag = np.add.reduceat(share[:, None] * code, starts, axis=0)
         return {"x": x, "code": code, "view": view, "gate": gate, "share": share, "bag": bag, "score": _sigmoid(bag @ w["out"] + w["out_bias"])}
 
-    def score(self, features: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return self._forward(features, at)["score"] if len(at) > 1 else np.empty(0)
+    def score(self, data: np.ndarray, offsets: np.ndarray, limit: int = SLICE_BYTES) -> np.ndarray:
+        """Scores of whole texts. The attention over a long text is summed part by part."""
+        w, n = self.weights, len(offsets) - 1
+        peak, total, bag = np.full(n, -np.inf), np.zeros(n), np.zeros((n, HIDDEN))
+        for a, b, features, at in passage_slices(data, offsets, limit):
+            code, view, gate = self._encode((features - self.mean) / self.scale)
+            energy = (view * gate) @ w["attend"]
+            top = np.maximum(peak[a:b], np.maximum.reduceat(energy, at[:-1]))
+            share, before = np.exp(energy - np.repeat(top, np.diff(at))), np.exp(peak[a:b] - top)
+            total[a:b] = total[a:b] * before + np.add.reduceat(share, at[:-1])
+            bag[a:b] = bag[a:b] * before[:, None] + np.add.reduceat(share[:, None] * code, at[:-1], axis=0)
+            peak[a:b] = top
+        return _sigmoid((bag / total[:, None]) @ w["out"] + w["out_bias"])
+
+    def _encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encoding of each passage, and the two sides of its gated attention."""
+        code = np.tanh(x @ self.weights["encode"] + self.weights["encode_bias"])
+        return code, np.tanh(code @ self.weights["view"]), _sigmoid(code @ self.weights["gate"])
 
     def _slopes(self, f: dict[str, np.ndarray], at: np.ndarray, error: np.ndarray) -> dict[str, np.ndarray]:
         """Slopes of the loss for all weights, given the slope ``error`` for each document's score before the sigmoid."""
@@ -149,7 +184,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOC
     """Learn ``labels.quality`` (0 or 1) of whole documents that are not held out.
 
     A sample of ``max_documents`` labelled documents at most, chosen by a hash of the id, is read by the Spark driver as
-    passage features. Null labels are left out. If all labels are equal, or there are none, the result is that label
+    features of ``MAX_PASSAGES`` passages each at most, spread evenly over longer texts. Null labels are left out. If all labels are equal, or there are none, the result is that label
     or 0.5, which then is every document's score.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col("quality").cast("double").alias("label")).where("label in (0, 1)")
@@ -157,12 +192,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOC
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(marked), "id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_worker_state()
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            for a, b in slices_by_bytes(offsets):
-                features, at = passage_features(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                rows = [features[s:e].tobytes() for s, e in zip(at, at[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("id")[a:b], batch.column("label")[a:b], pa.array(rows, pa.binary())], names=["id", "label", "features"])
+            bags = [[] for _ in range(batch.num_rows)]
+            for a, _, features, at in passage_slices(*text_bytes(batch.column("text"))):
+                for row, (s, e) in enumerate(zip(at, at[1:]), a):
+                    bags[row].append(features[s:e])
+            rows = [np.concatenate(bag) for bag in bags]
+            rows = [bag[np.unique(np.linspace(0, len(bag) - 1, MAX_PASSAGES).round().astype(int))].tobytes() for bag in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(rows, pa.binary())], names=["id", "label", "features"])
 
     rows = texts.select("id", "label", "text").mapInArrow(encode, f"id {dict(texts.dtypes)['id']}, label double, features binary")
     rows = sorted(rows.collect(), key=lambda row: (row["id"], row["label"], row["features"]))
@@ -178,16 +216,9 @@ def quality_score(model: AttentionModel | float):
 
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        forget_worker_state()
         for texts in columns:
-            if isinstance(model, float):
-                yield pa.array(np.full(len(texts), model))
-                continue
-            data, offsets = text_bytes(texts)
-            scores = [
-                model.score(*passage_features(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
-                for a, b in slices_by_bytes(offsets)
-            ]
-            yield pa.array(np.concatenate([np.empty(0), *scores]))
+            yield pa.array(np.full(len(texts), model) if isinstance(model, float) else model.score(*text_bytes(texts)))
 
     return score
 

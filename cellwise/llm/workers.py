@@ -18,12 +18,23 @@ def once_per_worker(key: tuple, build: Callable):
     Each task brings its own copy of this package's functions and globals, so
     what is costly to build (a vocabulary) is kept on a module of its own.
     """
-    kept = sys.modules.setdefault("_cellwise_worker_state", types.ModuleType("_cellwise_worker_state")).__dict__
+    kept = _worker_state()
     if key not in kept:
+        kept.clear()  # what earlier stages needed
         kept[key] = build()
     return kept[key]
 
 
+def forget_worker_state() -> None:
+    """Let go of what ``once_per_worker`` keeps, at the start of work that needs the memory for itself."""
+    _worker_state().clear()
+
+
+def _worker_state() -> dict:
+    module = sys.modules.setdefault("_cellwise_worker_state", types.ModuleType("_cellwise_worker_state"))
+    return module.__dict__.setdefault("kept", {})
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column, one value after the other, and n + 1 offsets. A null is empty."""
     if isinstance(column, pa.ChunkedArray):

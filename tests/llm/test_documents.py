@@ -4,10 +4,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cellwise.llm import decontamination, line_dedup, quality, sharding, top_k
+from cellwise.llm.workers import text_bytes
 from tests.llm.conftest import prose
 
 
@@ -79,6 +81,17 @@ def test_quality_is_learned_and_held_out(spark):
     assert {r.score for r in quality.with_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_long_texts_are_scored_in_parts():
+    texts = [" ".join(prose(i, n)) for i, n in enumerate((900, 5, 64, 2000, 0, 300))] + ["x" * 3000, " " * 3000]
+    data, offsets = text_bytes(pa.array(texts))
+    features, at = quality.passage_features(data, offsets)
+    model = quality.AttentionModel.fit(features, at, np.arange(len(texts)) % 2.0, epochs=20)
+    whole = model._forward(features, at)["score"]
+    assert np.allclose(model.score(data, offsets), whole, atol=1e-9)
+    assert np.allclose(model.score(data, offsets, limit=1500)[:6], whole[:6], atol=0.01)
+    assert len(model.score(data[:0], offsets[:1])) == 0
+
+
 def test_slopes_of_the_quality_model():
     rng = np.random.default_rng(0)
     features, at, labels = rng.normal(size=(12, 5)), np.array([0, 3, 4, 12]), np.array([1.0, 0.0, 1.0])
