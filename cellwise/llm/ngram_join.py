@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from cellwise.llm.components import components
 from cellwise.llm.hashing import mix, span_hashes, whole_windows, window_hashes, word_spans
 from cellwise.llm.repeats import may_repeat, repeated_hashes
-from cellwise.llm.workers import slices_by_bytes, text_bytes, whole_groups
+from cellwise.llm.workers import forget_worker_state, slices_by_bytes, text_bytes, whole_groups
 from cellwise.runtime import reliable_checkpoint
 
 # One n-gram in so many is counted, chosen by hash: enough to fill the prefix of most documents with single ones.
 COUNTED = 4
 SIGNATURE_BITS = 9
-# Groups or sets compared in one block, and the share of a block that clusters of one block fill together.
+# Groups tried with each other in one block; n-grams of the sets compared in one block, and of the small clusters that fill one together.
 BLOCK = 2048
-PACKED = 256
+BLOCK_GRAMS = 1 << 19
+PACKED_GRAMS = 1 << 17
+# Bytes of text whose n-grams are hashed at a time; that takes about 40 times as much memory.
+SLICE_BYTES = 1 << 19
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +112,9 @@ def possible_links(keys: np.ndarray, groups: np.ndarray, sizes: np.ndarray, sign
 
 def _text_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
+    forget_worker_state()
     data, offsets = text_bytes(texts)
-    for a, b in slices_by_bytes(offsets):
+    for a, b in slices_by_bytes(offsets, SLICE_BYTES):
         hashes, at = ngram_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], words)
         for first, last in zip(at.tolist(), at[1:].tolist()):
             one = np.sort(hashes[first:last])
@@ -220,7 +224,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     # One row for each different set; groups hold the sets of one size and prefix.
     filled = members.where("n > 0")
-    sets = filled.groupBy("grp", "same").agg(F.count("*").alias("copies"))
+    sets = filled.groupBy("grp", "same", "n").agg(F.count("*").alias("copies"))
     # A group is tried with every different signature of its sets, since any of them can be the similar one.
     signed = filled.select("grp", "n", "prefix", "sign").dropDuplicates(["grp", "sign"]).withColumn("part", F.xxhash64("grp", "sign"))
     lists = signed.select("grp", "part", F.explode("prefix").alias("gram"))
@@ -229,10 +233,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     homes = in_blocks(lists.join(common, "gram"), "part").select("part", F.when(F.col("blocks") == 1, F.col("gram")).otherwise(F.xxhash64("gram", "i", "j")).alias("home"))
     candidates = homes.join(signed.select("part", "grp", "n", "sign"), "part").repartition("home").sortWithinPartitions("home", "grp")
     clusters = components(candidates.select("home", "grp", "n", "sign").mapInArrow(filter_pairs, "a long, b long"))
-    sets = sets.join(clusters, sets["grp"] == clusters["id"], "left").select("same", "copies", F.coalesce("root", "grp").alias("cluster"))
-    several = sets.groupBy("cluster").agg(F.count("*").alias("m")).where("m > 1")
-    compared = checkpoint(sets.join(several, "cluster").select("same", "copies", "cluster", F.ceil(F.col("m") / BLOCK).cast("int").alias("blocks")))
-    packs = compared.count() // PACKED + 1
+    sets = sets.join(clusters, sets["grp"] == clusters["id"], "left").select("same", "copies", "n", F.coalesce("root", "grp").alias("cluster"))
+    several = sets.groupBy("cluster").agg(F.count("*").alias("m"), F.ceil(F.sum("n") / BLOCK_GRAMS).cast("int").alias("blocks")).where("m > 1")
+    compared = checkpoint(sets.join(several.drop("m"), "cluster"))
+    packs = (compared.agg(F.sum("n")).first()[0] or 0) // PACKED_GRAMS + 1
     compared = compared.withColumn("cluster", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(F.col("cluster")))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +245,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.binary())], names=[*batch.schema.names[1:], "grams"])
 
     # The full sets are read again from one row of each, and sent to every pair of blocks that needs them.
-    chosen = filled.groupBy("same").agg(F.min("row").alias("row")).join(compared, "same")
+    chosen = filled.groupBy("same").agg(F.min("row").alias("row")).join(compared.drop("n"), "same")
     texts = rows.join(chosen, "row").select("text", "same", "copies", "cluster", "blocks")
     homes = in_blocks(texts.mapInArrow(full_sets, "same long, copies long, cluster long, blocks int, grams binary"), "same")
 

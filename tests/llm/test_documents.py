@@ -96,7 +96,7 @@ def test_slopes_of_the_quality_model():
     rng = np.random.default_rng(0)
     features, at, labels = rng.normal(size=(12, 5)), np.array([0, 3, 4, 12]), np.array([1.0, 0.0, 1.0])
     model = quality.AttentionModel.fit(features, at, labels, epochs=2)
-    loss = lambda: -np.sum(np.log(np.where(labels == 1, s := model.score(features, at), 1 - s)))
+    loss = lambda: -np.sum(np.log(np.where(labels == 1, s := model._forward(features, at)["score"], 1 - s)))
     found = model._forward(features, at)
     for name, slope in model._slopes(found, at, found["score"] - labels).items():
         weights = model.weights[name]

@@ -69,6 +69,7 @@ def similar(texts: list[tuple[int | None, str | None]], words: int, percent: int
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80), (2, 40)])
 def test_similar_documents(docs, texts, monkeypatch, block, words, percent):
     monkeypatch.setattr(ngram_join, "BLOCK", block)
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 100 * block)
     rows = ngram_join.near_duplicates(docs, words, percent).collect()
     assert sorted(str((r.doc_id, r.n_shingles, r.component_id, r.n_links)) for r in rows) == similar(texts, words, percent)
 
@@ -77,7 +78,8 @@ def test_similar_documents(docs, texts, monkeypatch, block, words, percent):
 def test_edited_versions_that_have_copies(spark, monkeypatch, block):
     """Versions with equal prefixes can differ in the rest, and each may be similar to others. All texts are made up."""
     monkeypatch.setattr(ngram_join, "BLOCK", block)
-    monkeypatch.setattr(ngram_join, "PACKED", 1)
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 100 * block)
+    monkeypatch.setattr(ngram_join, "PACKED_GRAMS", 1)
     rng, texts = random.Random(11), []
     for family in range(20):
         versions = [prose(1000 + family, 90)]
