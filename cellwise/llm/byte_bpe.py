@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.llm.workers import once_per_worker
+from cellwise.llm.workers import once_per_worker, release_memory
 
 # The split pattern of the rank files: contractions, letters, digits, other characters, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -183,6 +183,7 @@ def encoder(spark: SparkSession, rank_file: bytes, pattern: str = SPLIT_PATTERN)
 
         for column in columns:
             yield pa.array([b"".join(map(ids, split(text.as_py() or ""))) for text in column], pa.binary())
+        release_memory()
 
     return encode
 
@@ -198,6 +199,7 @@ def decoder(spark: SparkSession, rank_file: bytes):
         for column in columns:
             packed = (value.as_py() for value in column)
             yield pa.array([x if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in packed], pa.binary())
+        release_memory()
 
     return decode
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -28,6 +30,15 @@ def once_per_worker(key: tuple, build: Callable):
 def forget_worker_state() -> None:
     """Let go of what ``once_per_worker`` keeps, at the start of work that needs the memory for itself."""
     _worker_state().clear()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: idle workers stay for later stages and would hold it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None  # only glibc has it
+    if trim:
+        trim(0)
 
 
 def _worker_state() -> dict:
