@@ -31,7 +31,7 @@ COUNTED = 4
 SIGNATURE_BITS = 9
 # Groups tried with each other in one block; n-grams of the sets compared in one block, and of the small clusters that fill one together.
 BLOCK = 2048
-BLOCK_GRAMS = 1 << 19
+BLOCK_GRAMS = 1 << 20
 PACKED_GRAMS = 1 << 17
 # Bytes of text whose n-grams are hashed at a time; that takes about 40 times as much memory.
 SLICE_BYTES = 1 << 19
@@ -132,12 +132,12 @@ def linked_sets(
     where it is false with those where it is true. Overlaps are counted along the lists of sets that hold an n-gram.
     """
     n = len(sizes)
-    owner = np.repeat(np.arange(n), sizes)
+    owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
     order = np.argsort(grams, kind="stable")
     change = np.flatnonzero(np.diff(grams[order], prepend=grams[order[:1]] + np.uint64(1)))
     length = np.diff(np.append(change, len(order)))
     holders = owner[order]
-    begin, held = np.empty(len(grams), np.int64), np.empty(len(grams), np.int64)
+    begin, held = np.empty(len(grams), np.int32), np.empty(len(grams), np.int32)
     begin[order], held[order] = np.repeat(change, length), np.repeat(length, length)
     ends = np.cumsum(sizes)
     label, links = np.arange(n), np.zeros(n, np.int64)
