@@ -211,6 +211,8 @@ def range_join(
 
 # The reach tests of a cell are settled in this many parts by as many.
 PARTS = 4
+# The columns that name a part of a cell.
+PLACE = ["_lvl", "_cx", "_cy"]
 
 
 def _parts_in_reach(spot_parts: DataFrame, towers: DataFrame) -> DataFrame:
@@ -236,10 +238,20 @@ def _parts_in_reach(spot_parts: DataFrame, towers: DataFrame) -> DataFrame:
     )
 
 
-def _reached_one_by_one(spot_parts: DataFrame, edges: DataFrame) -> DataFrame:
+def reached_one_by_one(spot_parts: DataFrame, edges: DataFrame) -> DataFrame:
     """Spots with the towers that reach them, of those that touch their part of a cell."""
     distance = haversine_m("lon", "lat", "tower_lon", "tower_lat")
-    return spot_parts.join(edges, ["_lvl", "_cx", "_cy"]).where(distance - F.col("range_m") <= 0)
+    return spot_parts.join(edges, PLACE).where(distance - F.col("range_m") <= 0)
+
+
+def parts_touched(spots: DataFrame, towers: DataFrame, levels: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The spots with the parts of cells that they lie in, and the towers with the parts that they touch or fill.
+
+    The second table is written to the checkpoint folder, since each use of this splits it into whole and other parts.
+    """
+    levels = levels or tower_levels(towers, "tower_lat", "range_m", lon="tower_lon") or [0]
+    spot_parts = spot_cells(spots, "lon", "lat", levels, PARTS)
+    return spot_parts, reliable_checkpoint(spots.sparkSession)(_parts_in_reach(spot_parts, towers))
 
 
 def reached(spots: DataFrame, towers: DataFrame, by: list[str], levels: list[int] | None = None) -> DataFrame:
@@ -249,13 +261,10 @@ def reached(spots: DataFrame, towers: DataFrame, by: list[str], levels: list[int
     whole part of a cell, its spots are settled by an equi-join, however many towers overlap there. Only spots in
     parts that no tower with the same ``by`` fills are tested against single towers.
     """
-    levels = levels or tower_levels(towers, "tower_lat", "range_m", lon="tower_lon") or [0]
-    spot_parts = spot_cells(spots.select("lon", "lat"), "lon", "lat", levels, PARTS)
-    touched = reliable_checkpoint(spots.sparkSession)(_parts_in_reach(spot_parts, towers))  # read three times below
-    place = ["_lvl", "_cx", "_cy"]
-    filled = touched.where("_whole").select(*by, *place).distinct()
-    edges = touched.where("not _whole").join(filled, [*by, *place], "left_anti")
-    found = [spot_parts.join(filled, place), _reached_one_by_one(spot_parts, edges)]
+    spot_parts, touched = parts_touched(spots.select("lon", "lat"), towers, levels)
+    filled = touched.where("_whole").select(*by, *PLACE).distinct()
+    edges = touched.where("not _whole").join(filled, [*by, *PLACE], "left_anti")
+    found = [spot_parts.join(filled, PLACE), reached_one_by_one(spot_parts, edges)]
     return found[0].select(*by, "lon", "lat").unionByName(found[1].select(*by, "lon", "lat"))
 
 
@@ -264,12 +273,9 @@ def reach_counts(spots: DataFrame, towers: DataFrame, by: list[str], levels: lis
 
     As :func:`reached`, but the towers that fill a part of a cell are added up once for all of its spots.
     """
-    levels = levels or tower_levels(towers, "tower_lat", "range_m", lon="tower_lon") or [0]
-    spot_parts = spot_cells(spots.select("lon", "lat"), "lon", "lat", levels, PARTS)
-    touched = reliable_checkpoint(spots.sparkSession)(_parts_in_reach(spot_parts, towers))
-    place = ["_lvl", "_cx", "_cy"]
-    filled = touched.where("_whole").groupBy(*by, *place).agg(F.sum("n").alias("n"))
-    found = [spot_parts.join(filled, place), _reached_one_by_one(spot_parts, touched.where("not _whole"))]
+    spot_parts, touched = parts_touched(spots.select("lon", "lat"), towers, levels)
+    filled = touched.where("_whole").groupBy(*by, *PLACE).agg(F.sum("n").alias("n"))
+    found = [spot_parts.join(filled, PLACE), reached_one_by_one(spot_parts, touched.where("not _whole"))]
     return found[0].select(*by, "lon", "lat", "n").unionByName(found[1].select(*by, "lon", "lat", "n"))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.operators import coverage as cov
+from cellwise.operators import planning
 from cellwise.operators.spatial import range_join as grid_range_join
+from cellwise.operators.towers import TOWER_KEY
 from cellwise.runtime import reliable_checkpoint
 from cellwise.sources.files import render_rows
 from cellwise.sources.spots import random_spots as make_random_spots
@@ -104,6 +106,18 @@ def dead_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.dead_spots(_towers(spark, data_dir), _spots(spark, data_dir))
 
 
+def tower_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The towers whose failure would open dead spots, with the number of spots that depend on each."""
+    towers = read_table(spark, data_dir, "cell_towers").select(*TOWER_KEY, "lon", "lat", "range_m")
+    return planning.tower_outage_impact(towers, _spots(spark, data_dir))
+
+
+def lte_rollout_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 100 GSM and UMTS towers to upgrade to LTE, in the order in which they close most gaps."""
+    towers = read_table(spark, data_dir, "cell_towers").select(*TOWER_KEY, "lon", "lat", "range_m")
+    return planning.upgrade_plan(towers, _spots(spark, data_dir))
+
+
 def render_coverage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coverage result as the comma-separated lines printed without an output path."""
     return render_rows(spot_coverage(spark, data_dir))

@@ -39,6 +39,13 @@ def stream_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_stream.current_totals(spark, f"{root}/out")
 
 
+def stream_daily_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's count per day of arrival, kept current while text lines stream in."""
+    root = scratch_path(spark, "daily-words")
+    word_stream.stream_daily_word_counts(spark, table_path(data_dir, "text_lines"), f"{root}/out", f"{root}/checkpoint")
+    return word_stream.daily_word_counts(spark, f"{root}/out")
+
+
 def stream_spot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage of every distinct spot, computed as spots stream in against the tower table."""
     root = scratch_path(spark, "spot-coverage")

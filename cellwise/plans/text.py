@@ -87,6 +87,11 @@ WORDS_SQL = "WITH " + _WORDS + "SELECT line_id, CAST(pos AS INT) AS pos, word FR
 
 WORD_COUNTS_SQL = "WITH " + _WORDS + "SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word"
 
+DAILY_WORD_COUNTS_SQL = "WITH " + _WORDS + """
+SELECT CAST(l.arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, w.word, count(*) AS count
+FROM w JOIN text_lines l ON w.line_id = l.line_id WHERE w.word <> '' GROUP BY 1, 2
+"""
+
 RUNNING_WORD_COUNTS_SQL = "WITH " + _WORDS + """
 SELECT line_id, CAST(pos AS INT) AS pos, word,
        row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS count

@@ -7,6 +7,7 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -72,3 +73,40 @@ def batch_folder_sink(root: str, transform=None):
         out.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
     return write
+
+
+# Batches, or merged folders of the level below, that are merged into one folder.
+MERGED = 8
+
+
+def merging_folder_sink(root: str, keys: list[str], total: str):
+    """A ``foreachBatch`` function for rows (keys…, total) of which totals are wanted over all batches.
+
+    Each micro-batch adds its own sums to ``root/level=0/number=<batch id>``. When eight folders of one level are
+    complete, their sums are merged into one folder of the next. So no batch touches what all earlier ones wrote, a
+    reader finds few folders however many batches there were, and running a batch again only writes its own again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.groupBy(*keys).agg(F.sum(total).alias(total))
+        rows.write.mode("overwrite").parquet(f"{root}/level=0/number={batch_id}")
+        level, done = 1, batch_id + 1
+        while done % MERGED == 0:
+            done //= MERGED
+            below = [f"{root}/level={level - 1}/number={n}" for n in range((done - 1) * MERGED, done * MERGED)]
+            merged = batch.sparkSession.read.schema(rows.schema).parquet(*below).groupBy(*keys).agg(F.sum(total).alias(total))
+            merged.write.mode("overwrite").parquet(f"{root}/level={level}/number={done - 1}")
+            level += 1
+
+    return write
+
+
+def read_merged(spark: SparkSession, root: str, keys: list[str], total: str, schema: str) -> DataFrame:
+    """The totals that :func:`merging_folder_sink` keeps below ``root``, from the fewest folders that hold all batches."""
+    last = read_sink(spark, f"{root}/level=0", f"{schema}, number long").select(F.max("number")).first()[0]
+    done, level, folders = 0 if last is None else last + 1, 0, []
+    while done:
+        folders += [f"{root}/level={level}/number={n}" for n in range(done // MERGED * MERGED, done)]
+        done, level = done // MERGED, level + 1
+    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return rows.groupBy(*keys).agg(F.sum(total).alias(total))

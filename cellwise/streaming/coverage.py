@@ -37,12 +37,13 @@ def stream_spot_coverage(
     if checkpoint_df is not None:
         sites = checkpoint_df(sites)
     levels = tower_levels(sites, "lat", "range_m", lon="lon")
-    has_towers = not sites.isEmpty()
+    has_towers = not elig.isEmpty()
     spots = read_stream(spark, spots_path, SPOT_SCHEMA, "parquet", max_files_per_trigger)
     new_spots = spots.select("lon", "lat").dropDuplicates(["lon", "lat"])
 
     def transform(batch: DataFrame) -> DataFrame:
         if not has_towers:
+            batch.write.format("noop").mode("overwrite").save()  # the stream's state is only saved with a batch read to its end
             return batch.select(*COVERAGE_COLUMNS[:2], *[F.lit(0).alias(c) for c in COVERAGE_COLUMNS[2:]]).limit(0)
         return flags_for_spots(batch, sites, levels)
 

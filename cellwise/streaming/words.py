@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from cellwise.operators.words import words
 from cellwise.sources.files import write_stream_csv
 from cellwise.sources.text import TEXT_LINES_SCHEMA, TEXT_SCHEMA
-from cellwise.streaming.common import batch_folder_sink, read_sink, read_stream, run_to_end
+from cellwise.streaming.common import batch_folder_sink, merging_folder_sink, read_merged, read_sink, read_stream, run_to_end
 
 # Functions of this module run inside Python workers; they travel with the
 # task by value, so executors need only pandas and pyarrow, not this package.
@@ -127,3 +127,28 @@ def current_totals(spark: SparkSession, output: str) -> DataFrame:
     """The latest published total of every word (its row from the highest batch)."""
     changes = read_sink(spark, output, "word string, count long, batch_id int")
     return changes.groupBy("word").agg(F.max_by("count", "batch_id").cast("long").alias("count"))
+
+
+def stream_daily_word_counts(
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
+):
+    """Count words by the UTC day on which their line arrived, while lines stream in.
+
+    A late line adds to its own day however late it comes, so no day is ever closed. Each batch writes what it adds,
+    and the sums are merged from time to time; no state of all days and words is kept between batches.
+    """
+    lines = text_stream(spark, input_path, "parquet", max_files_per_trigger)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)).cast("int")).alias("day")
+    occurrences = words(lines.select(day, "text"), keep=("day",)).select("day", "word", F.lit(1).cast("long").alias("count"))
+    writer = occurrences.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merging_folder_sink(output, ["day", "word"], "count"))
+    return run_to_end(writer, trigger)
+
+
+def daily_word_counts(spark: SparkSession, output: str) -> DataFrame:
+    """(day, word, count) over all batches so far."""
+    return read_merged(spark, output, ["day", "word"], "count", "day date, word string, count long")

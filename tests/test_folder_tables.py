@@ -1,5 +1,6 @@
 """Streams read a table the same way whether it is one file, a folder, or a folder with a dot in its name."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -10,21 +11,30 @@ from cellwise.plans import streams
 QUERIES = {
     "word_count_job": "text_lines",
     "stream_word_totals": "text_lines",
+    "stream_daily_word_counts": "text_lines",
     "read_lines_stream": "text_lines",
     "stream_spot_coverage": "spots",
     "append_measurements": "bench_logs",
 }
 
 
+def link_tables(source: str, target: str, without: str = "") -> None:
+    """A new folder with the tables of another one, which may be read-only, but for one of them."""
+    os.makedirs(target)
+    for path in Path(source).iterdir():
+        if path.name != f"{without}.parquet":
+            os.symlink(path, f"{target}/{path.name}")
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_same_rows_from_file_and_folder(spark, small_dir, scratch, name):
     run = getattr(streams, name)
-    shutil.copytree(small_dir, f"{scratch}/tables")
+    link_tables(small_dir, f"{scratch}/tables", QUERIES[name])
     table = f"{scratch}/tables/{QUERIES[name]}.parquet"
     rows = spark.read.parquet(f"{small_dir}/{QUERIES[name]}.parquet").limit(200)
     single = f"{scratch}/one"
     rows.coalesce(1).write.parquet(single)
-    shutil.copytree(f"{scratch}/tables", f"{scratch}/folders", ignore=lambda _, names: [n for n in names if n.startswith(QUERIES[name])])
+    link_tables(small_dir, f"{scratch}/folders", QUERIES[name])
     spark.read.parquet(single).repartition(3).write.parquet(f"{scratch}/folders/{QUERIES[name]}.parquet")
     [file] = [p for p in Path(single).iterdir() if p.suffix == ".parquet"]
     shutil.copyfile(file, table)
@@ -35,6 +45,6 @@ def test_same_rows_from_file_and_folder(spark, small_dir, scratch, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_table_gives_no_rows(spark, small_dir, scratch, name):
-    shutil.copytree(small_dir, f"{scratch}/t", ignore=lambda _, names: [n for n in names if n.startswith(QUERIES[name])])
+    link_tables(small_dir, f"{scratch}/t", QUERIES[name])
     spark.read.parquet(f"{small_dir}/{QUERIES[name]}.parquet").limit(0).write.parquet(f"{scratch}/t/{QUERIES[name]}.parquet")
     assert getattr(streams, name)(spark, f"{scratch}/t").count() == 0
