@@ -239,24 +239,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     packs = (compared.agg(F.sum("n")).first()[0] or 0) // PACKED_GRAMS + 1
     compared = compared.withColumn("cluster", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(F.col("cluster")))
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [grams.tobytes() for grams in _text_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.binary())], names=[*batch.schema.names[1:], "grams"])
-
-    # The full sets are read again from one row of each, and sent to every pair of blocks that needs them.
+    # One text of each set goes to every pair of blocks that needs it. Texts shrink in a shuffle, which hashes don't.
     chosen = filled.groupBy("same").agg(F.min("row").alias("row")).join(compared.drop("n"), "same")
     texts = rows.join(chosen, "row").select("text", "same", "copies", "cluster", "blocks")
-    homes = in_blocks(texts.mapInArrow(full_sets, "same long, copies long, cluster long, blocks int, grams binary"), "same")
+    homes = in_blocks(texts, "same")
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         _, once = np.unique(table.column("same").to_numpy(), return_index=True)  # a repeated row comes twice
         table = table.take(once)
         same = table.column("same").to_numpy()
         side = table.column("side").to_numpy() if key[1].as_py() != key[2].as_py() else None
-        data, offsets = text_bytes(table.column("grams"))
-        sizes = np.diff(offsets) // 8
-        label, links = linked_sets(sizes, np.frombuffer(data.tobytes(), np.uint64), table.column("copies").to_numpy(), percent, side)
+        sets = list(_text_sets(table.column("text"), words))
+        label, links = linked_sets(np.array(list(map(len, sets))), np.concatenate(sets), table.column("copies").to_numpy(), percent, side)
         some = links > 0
         return pa.table({"a": same[some], "b": same[label[some]], "links": links[some]})
 
