@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.operators import coverage as cov
-from cellwise.operators import planning
+from cellwise.operators import area_share, planning
 from cellwise.operators.spatial import range_join as grid_range_join
 from cellwise.operators.towers import TOWER_KEY
 from cellwise.runtime import reliable_checkpoint
 from cellwise.sources.files import render_rows
+from cellwise.sources.spots import BERLIN
 from cellwise.sources.spots import random_spots as make_random_spots
 from cellwise.sources.spots import read_spots as read_spot_table
 from cellwise.sources.tables import read_table, table_path
@@ -106,6 +107,12 @@ def dead_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.dead_spots(_towers(spark, data_dir), _spots(spark, data_dir))
 
 
+def covered_area_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the default city box that each carrier covers with GSM, UMTS and LTE, to within 0.01."""
+    towers = read_table(spark, data_dir, "cell_towers").select("mnc", "radio", "lon", "lat", "range_m")
+    return area_share.covered_share(cov.eligible_towers(towers), ["mnc", "radio"], BERLIN)
+
+
 def tower_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towers whose failure would open dead spots, with the number of spots that depend on each."""
     towers = read_table(spark, data_dir, "cell_towers").select(*TOWER_KEY, "lon", "lat", "range_m")
