@@ -9,6 +9,7 @@ from cellwise.functions.measures import duration_seconds as parse_duration
 from cellwise.functions.measures import epoch_seconds
 from cellwise.operators import benchmarks as bench
 from cellwise.operators import series as ops
+from cellwise.operators.shifts import performance_shifts as find_shifts
 from cellwise.runtime import scratch_path
 from cellwise.sources.series import clean_series_lines, file_metric, read_series_folder, read_series_lines
 from cellwise.sources.tables import read_table, table_path
@@ -126,14 +127,24 @@ def timed_run_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return bench.timed_run_series(_runs(spark, data_dir))
 
 
+def _all_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(platform, metric, ts, value) from series files, tool logs and timed runs."""
+    columns = ["platform", "metric", "ts", "value"]
+    return (
+        _clean(spark, data_dir).select(*columns).where(F.col("value").isNotNull())
+        .unionByName(collect_benchmark_series(spark, data_dir).select(*columns))
+        .unionByName(timed_run_series(spark, data_dir).select(*columns))
+    )
+
+
 def machine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower median per platform and metric over all three measurement sources."""
-    values = (
-        _clean(spark, data_dir).select("platform", "metric", "value").where(F.col("value").isNotNull())
-        .unionByName(collect_benchmark_series(spark, data_dir).select("platform", "metric", "value"))
-        .unionByName(timed_run_series(spark, data_dir).select("platform", "metric", "value"))
-    )
-    return ops.lower_median(values, ["platform", "metric"])
+    return ops.lower_median(_all_values(spark, data_dir), ["platform", "metric"])
+
+
+def performance_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the level of a series changed for good, over all three measurement sources."""
+    return find_shifts(_all_values(spark, data_dir))
 
 
 # Reference statements in DuckDB SQL over the same tables.
