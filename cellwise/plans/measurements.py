@@ -9,6 +9,7 @@ from cellwise.functions.measures import duration_seconds as parse_duration
 from cellwise.functions.measures import epoch_seconds
 from cellwise.operators import benchmarks as bench
 from cellwise.operators import series as ops
+from cellwise.operators.resampling import platform_differences as compare_with_intervals
 from cellwise.operators.shifts import performance_shifts as find_shifts
 from cellwise.runtime import scratch_path
 from cellwise.sources.series import clean_series_lines, file_metric, read_series_folder, read_series_lines
@@ -73,6 +74,11 @@ def compare_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.compare_platforms(_clean(spark, data_dir), BASELINE_PLATFORM)
 
 
+def platform_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which platforms truly differ from 'native' per metric, by 95% bootstrap intervals of the ratio of means."""
+    return compare_with_intervals(_clean(spark, data_dir), BASELINE_PLATFORM)
+
+
 def rank_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platforms ranked per metric by lower median, best first."""
     return ops.rank_platforms(series_lower_medians(spark, data_dir))
