@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cellwise.operators import coverage as cov
 from cellwise.operators import area_share, planning
+from cellwise.operators.coverage_refresh import refresh_coverage as update_coverage
+from cellwise.operators.coverage_refresh import write_coverage
 from cellwise.operators.spatial import range_join as grid_range_join
 from cellwise.operators.towers import TOWER_KEY
-from cellwise.runtime import reliable_checkpoint
+from cellwise.runtime import reliable_checkpoint, scratch_path
 from cellwise.sources.files import render_rows
 from cellwise.sources.spots import BERLIN
 from cellwise.sources.spots import random_spots as make_random_spots
@@ -40,6 +42,14 @@ def range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("spot_id", "radio", "mnc", "cell_id", "tower_lon", "tower_lat", "range_m", "distance_m")
 
 
+def refresh_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage written from one tower export, brought up to date with the later one."""
+    folder = scratch_path(spark, "coverage")
+    write_coverage(_towers(spark, data_dir), _spots(spark, data_dir), f"{folder}/earlier")
+    later = read_towers(spark, table_path(data_dir, "cell_towers_later"))
+    return update_coverage(f"{folder}/earlier", later, f"{folder}/later")
+
+
 def radio_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every distinct spot, whether any LTE tower reaches it."""
     return cov.radio_coverage(_towers(spark, data_dir), _spots(spark, data_dir), "LTE")
