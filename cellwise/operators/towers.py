@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwise.functions.geo import haversine_m
+
 # Radio types the coverage jobs distinguish, compared exactly.
 COVERAGE_RADIOS = ("GSM", "UMTS", "LTE")
 
@@ -159,6 +161,30 @@ def merge_towers(merged: DataFrame, export: DataFrame) -> DataFrame:
     return latest_towers(merged.unionByName(export.withColumn("n_rows", F.lit(1).cast("long"))))
 
 
+def tower_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(radio, mcc, mnc, area, cell_id, change, moved_m, range_before, range_after): towers that differ between two exports.
+
+    A tower's last updated row counts in each export, ties going to more samples, then to the greater position and
+    range. ``change`` is added, gone or changed; ``moved_m`` is null unless changed. Both exports go through one
+    aggregate, so each tower is reduced before the shuffle and no join is needed.
+    """
+    current = F.struct("updated", "samples", "lon", "lat", "range_m")
+    none = F.lit(None)
+    columns = [*TOWER_KEY, "updated", "samples", "lon", "lat", "range_m"]
+    rows = before.select(*columns, F.lit(False).alias("_later")).unionByName(after.select(*columns, F.lit(True).alias("_later")))
+    both = rows.groupBy(*TOWER_KEY).agg(
+        F.max(F.when(~F.col("_later"), current)).alias("old"), F.max(F.when(F.col("_later"), current)).alias("new")
+    )
+    stayed = F.col("old.lon").eqNullSafe(F.col("new.lon")) & F.col("old.lat").eqNullSafe(F.col("new.lat"))
+    same = stayed & F.col("old.range_m").eqNullSafe(F.col("new.range_m"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "gone").when(~same, "changed")
+    moved = F.when(stayed, 0.0).otherwise(haversine_m("old.lon", "old.lat", "new.lon", "new.lat"))
+    return both.withColumn("change", change).where("change is not null").select(
+        *TOWER_KEY, "change", F.when(F.col("change") == "changed", moved).otherwise(none).alias("moved_m"),
+        F.col("old.range_m").alias("range_before"), F.col("new.range_m").alias("range_after"),
+    )
+
+
 def write_split(towers: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write the rows that pass every check, and apart from them the others, once each, with all their ``reasons``."""
     clean_towers(towers).write.parquet(clean_path)
@@ -189,5 +215,6 @@ __all__ = [
     "clean_towers",
     "latest_towers",
     "merge_towers",
+    "tower_changes",
     "write_split",
 ]

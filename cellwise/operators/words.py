@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwise.functions.text import normalize_word, split_pieces
+from cellwise.runtime import reliable_checkpoint
 
 # Line ids per block of the running count, and blocks per group of blocks. A
 # word is numbered block by block, so more lines give more blocks, not wider ones.
@@ -60,6 +61,22 @@ def word_counts_per_file(lines: DataFrame) -> DataFrame:
     return w.groupBy("file_name", "word").agg(F.count("*").alias("count"))
 
 
+def file_keywords(per_file: DataFrame, n: int = 10) -> DataFrame:
+    """(file_name, rank, word, count, score): the words that are frequent in a file but rare in other files.
+
+    ``per_file`` comes from :func:`word_counts_per_file`. A word's score is its count times ln(files / files with the
+    word). Each file has its ``n`` best words, equal scores in order of the word; words of every file never appear.
+    """
+    counts = reliable_checkpoint(per_file.sparkSession)(per_file)
+    files = counts.agg(F.count_distinct("file_name")).scalar()
+    spread = counts.groupBy("word").agg(F.count("*").alias("_with")).withColumn("_files", files).where("_with < _files")
+    scored = counts.join(spread, "word").withColumn("score", F.col("count") * F.log(F.col("_files") / F.col("_with")))
+    best = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "file_name", "rank", "word", "count", "score"
+    )
+
+
 def running_word_counts(word_rows: DataFrame, block_lines: int = BLOCK_LINES, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
     """Every occurrence with its word's running count in (line_id, pos) order.
 

@@ -55,6 +55,11 @@ def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.word_counts_per_file(_lines(spark, data_dir))
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file is about: its ten words that are frequent in it but rare in other files."""
+    return ops.file_keywords(word_counts_per_file(spark, data_dir))
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words (within 5%) and exact occurrences."""
     return sketches.approx_distinct_words(_words(spark, data_dir))
@@ -121,3 +126,11 @@ READ_LINES_SQL = "SELECT line_id, text FROM text_lines"
 RUNNING_COUNT_BAG_SQL = "WITH " + _WORDS + """
 SELECT word, row_number() OVER (PARTITION BY word) AS count FROM w WHERE word <> ''
 """
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS (SELECT * FROM ({WORD_COUNTS_PER_FILE_SQL})),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+s AS (SELECT file_name, word, count, count * ln((SELECT count(DISTINCT file_name) FROM c) / files) AS score FROM c JOIN f USING (word))
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INT) AS rank, word, count, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""

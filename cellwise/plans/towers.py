@@ -34,6 +34,11 @@ def latest_towers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/merged-2")
 
 
+def tower_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Towers added, gone, moved or given another range between the earlier and the later export."""
+    return ops.tower_changes(read_table(spark, data_dir, "cell_towers"), read_table(spark, data_dir, "cell_towers_later"))
+
+
 def clean_towers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tower rows fit for the coverage and clustering jobs; the others are written beside them with their reasons."""
     root = scratch_path(spark, "clean-towers")
@@ -70,3 +75,24 @@ SELECT mcc, mnc, area, count(*) AS n_rows,
        count(*) FILTER (WHERE radio = 'LTE') AS n_lte
 FROM cell_towers GROUP BY mcc, mnc, area
 """
+
+_CURRENT_TOWERS = """
+SELECT radio, mcc, mnc, area, cell_id, lon, lat, range_m FROM {table}
+QUALIFY row_number() OVER (PARTITION BY radio, mcc, mnc, area, cell_id
+  ORDER BY updated DESC NULLS LAST, samples DESC NULLS LAST, lon DESC, lat DESC, range_m DESC) = 1
+"""
+
+TOWER_CHANGES_SQL = f"""
+WITH a AS ({_CURRENT_TOWERS.format(table="cell_towers")}), b AS ({_CURRENT_TOWERS.format(table="cell_towers_later")}),
+j AS (SELECT coalesce(a.radio, b.radio) AS radio, coalesce(a.mcc, b.mcc) AS mcc, coalesce(a.mnc, b.mnc) AS mnc,
+             coalesce(a.area, b.area) AS area, coalesce(a.cell_id, b.cell_id) AS cell_id,
+             CASE WHEN a.radio IS NULL THEN 'added' WHEN b.radio IS NULL THEN 'gone'
+                  WHEN a.lon <> b.lon OR a.lat <> b.lat OR a.range_m <> b.range_m THEN 'changed' END AS change,
+             pow(sin(radians(b.lat - a.lat) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2) AS h,
+             a.range_m AS range_before, b.range_m AS range_after
+      FROM a FULL JOIN b ON a.radio = b.radio AND a.mcc = b.mcc AND a.mnc = b.mnc AND a.area = b.area AND a.cell_id = b.cell_id)
+SELECT radio, mcc, mnc, area, cell_id, change,
+       CASE WHEN change = 'changed' THEN 2 * 6371000.0 * atan2(sqrt(h), sqrt(1 - h)) END AS moved_m, range_before, range_after
+FROM j WHERE change IS NOT NULL
+"""

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["cell_towers", "spots", "text_lines", "series_lines", "bench_logs", "timed_runs", "platforms"]
+TABLES = ["cell_towers", "cell_towers_later", "spots", "text_lines", "series_lines", "bench_logs", "timed_runs", "platforms"]
 
 
 def connect(data_dir: str):
