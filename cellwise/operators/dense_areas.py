@@ -37,6 +37,12 @@ def in_space(lon: Column, lat: Column) -> list[Column]:
     return [(EARTH_RADIUS_M * c).alias(a) for a, c in zip(AXES, (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)))]
 
 
+def straight(near_m: float) -> tuple[float, float]:
+    """The square of the straight distance between points ``near_m`` apart on the ground, and the side of a cube with that diagonal."""
+    chord = 2 * EARTH_RADIUS_M * math.sin(near_m / EARTH_RADIUS_M / 2)
+    return chord * chord, chord / math.sqrt(3) * (1 - 1e-9)
+
+
 def cube(side: float) -> Column:
     return F.struct(*[F.floor(F.col(a) / side).alias(a) for a in AXES])
 
@@ -45,7 +51,7 @@ def _square(terms) -> Column:
     return sum((t * t for t in terms), F.lit(0.0))
 
 
-def _apart(p: str, q: str) -> Column:
+def apart(p: str, q: str) -> Column:
     """Squared distance of two points."""
     return _square(F.col(f"{p}.{a}") - F.col(f"{q}.{a}") for a in AXES)
 
@@ -66,14 +72,13 @@ def _most_apart(p: str, q: str) -> Column:
     return _square(span(a) for a in AXES)
 
 
-def _places(positions: DataFrame, side: float) -> DataFrame:
+def places_in_cubes(positions: DataFrame, side: float) -> DataFrame:
     """(lon, lat, at, cell, part): each position once, with its cube and the part of the cube that it is joined in."""
     checkpoint = reliable_checkpoint(positions.sparkSession)
-    valid = F.col("lon").between(-180.0, 180.0) & F.col("lat").between(-90.0, 90.0)
     number = sum(
         (F.shiftleft((F.floor(F.col(a) / side) + (1 << AXIS_BITS - 1)).cast("long"), AXIS_BITS * (2 - i)) for i, a in enumerate(AXES)), F.lit(0)
     )
-    places = positions.where(valid).select((F.col("lon") + 0.0).alias("lon"), (F.col("lat") + 0.0).alias("lat")).distinct()
+    places = positions.select((F.col("lon") + 0.0).alias("lon"), (F.col("lat") + 0.0).alias("lat")).distinct()
     places = checkpoint(places.select("lon", "lat", *in_space(F.col("lon"), F.col("lat"))).withColumn("cell", number))
     # At most one cube in PART_POSITIONS positions is that full, so this list stays small.
     full = places.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > PART_POSITIONS)
@@ -104,7 +109,7 @@ def _linked(cores: DataFrame, beside: DataFrame, side: float, near: float) -> Da
         compared = cores.join(F.broadcast(boxes.where(F.col("n") > DIRECT_PAIRS).select(F.col("cell").alias("full"))), key == F.col("full"), "left_anti")
         for p in "ab":
             direct = direct.join(compared.select(key.alias(f"node_{p}"), F.struct(*AXES).alias(f"at_{p}")), f"node_{p}")
-        found = found.unionByName(direct.where(_apart("at_a", "at_b") <= near).select("a", "b").distinct())
+        found = found.unionByName(direct.where(apart("at_a", "at_b") <= near).select("a", "b").distinct())
         links = checkpoint(found if links is None else links.unionByName(found))
         unsure = checkpoint(unsure.where(~few).join(links, ["a", "b"], "left_anti"))
         if unsure.isEmpty():
@@ -127,9 +132,9 @@ def dense_areas(positions: DataFrame, near_m: float = 2000.0, min_near: int = 10
     NaN or off the globe are left out, and repeated rows change nothing.
     """
     checkpoint = reliable_checkpoint(positions.sparkSession)
-    chord = 2 * EARTH_RADIUS_M * math.sin(near_m / EARTH_RADIUS_M / 2)
-    near, side = chord * chord, chord / math.sqrt(3) * (1 - 1e-9)
-    places = checkpoint(_places(positions, side))
+    near, side = straight(near_m)
+    valid = F.col("lon").between(-180.0, 180.0) & F.col("lat").between(-90.0, 90.0)
+    places = checkpoint(places_in_cubes(positions.where(valid), side))
     cells = checkpoint(places.groupBy("cell").agg(F.count("*").alias("n"), (F.max("part") + 1).alias("parts"), *_box()))
     around = cells.select(F.struct("cell", "n", "low", "high").alias("p"), F.explode(F.array(*[F.col("cell") + d for d in AROUND])).alias("other"))
     beside = around.join(cells.select(F.col("cell").alias("other"), "parts", F.struct("low", "high").alias("q")), "other")
@@ -142,7 +147,7 @@ def dense_areas(positions: DataFrame, near_m: float = 2000.0, min_near: int = 10
 
     def near_thin(others: DataFrame) -> DataFrame:
         q = others.select(F.col("cell").alias("other"), "part", F.struct("lon", "lat", *AXES).alias("q"))
-        return seen.join(q, ["other", "part"]).where(_apart("p", "q") <= near)
+        return seen.join(q, ["other", "part"]).where(apart("p", "q") <= near)
 
     counted = near_thin(places).groupBy("p.lon", "p.lat").agg(F.count("*").alias("n")).where(F.col("n") >= min_near)
     crowded = cells.where(F.col("n") >= min_near).select("cell", every_part)
@@ -155,7 +160,7 @@ def dense_areas(positions: DataFrame, near_m: float = 2000.0, min_near: int = 10
     areas = first.join(first.groupBy("root").agg(F.min("first").alias("area")), "root").join(cells.select("cell", "parts"), "cell")
     areas = checkpoint(areas.select("cell", "area", every_part))
 
-    closest = F.min(F.struct(F.round(F.sqrt(_apart("p", "q")), 6).alias("d"), F.col("q.lon"), F.col("q.lat"), F.col("other"))).alias("core")
+    closest = F.min(F.struct(F.round(F.sqrt(apart("p", "q")), 6).alias("d"), F.col("q.lon"), F.col("q.lat"), F.col("other"))).alias("core")
     joined = near_thin(cores).groupBy("p.lon", "p.lat").agg(closest).select("lon", "lat", F.col("core.other").alias("cell"), F.lit(0).cast("long").alias("part"))
     # A core is its own closest core, so this settles all positions of thin cubes; the others are cores.
     settled = joined.unionByName(cores.join(crowded, ["cell", "part"], "left_semi").select("lon", "lat", "cell", "part"))

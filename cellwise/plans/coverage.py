@@ -135,6 +135,12 @@ def lte_rollout_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.upgrade_plan(towers, _spots(spark, data_dir))
 
 
+def new_tower_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead spots to build towers on, each reaching 5 km, so that every dead spot gets coverage."""
+    towers = read_table(spark, data_dir, "cell_towers").select(*TOWER_KEY, "lon", "lat", "range_m")
+    return planning.new_tower_sites(towers, _spots(spark, data_dir))
+
+
 def render_coverage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coverage result as the comma-separated lines printed without an output path."""
     return render_rows(spot_coverage(spark, data_dir))
