@@ -8,7 +8,7 @@ finer intervals, with one small aggregate for all boxes of a level.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwise.runtime import reliable_checkpoint
@@ -17,12 +17,24 @@ DIGIT_BITS = 12
 KEY_BITS = 60
 TOLERANCE = 1e-4
 SLOT_BLOCK = 20_000
+SPREAD = 16
 
 
-def text_position(value: Column) -> Column:
-    """A number that orders strings by their first six bytes; null goes first."""
-    head = F.rpad(F.hex(F.substring(value.cast("binary"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+def with_ranks(items: DataFrame, column: str) -> DataFrame:
+    """Replace the strings in a column by their rank among its distinct values, from 0; null becomes -1.
+
+    Sorted runs of values are numbered each for itself and then shifted by the values before them, so no task sorts them
+    all. Every rank is joined under ``SPREAD`` keys, since many items may share one value.
+    """
+    checkpoint = reliable_checkpoint(items.sparkSession)
+    values = items.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+    values = checkpoint(values.select(column, F.monotonically_increasing_id().alias("__at"))).withColumn("__run", F.shiftright("__at", 33))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    runs = values.groupBy("__run").agg(F.count("*").alias("n")).select("__run", before.alias("__before"))
+    rank = (F.col("__at").bitwiseAND((1 << 33) - 1) + F.col("__before")).cast("double").alias("__rank")
+    ranks = values.join(runs, "__run").select(column, rank, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("__key"))
+    joined = items.withColumn("__key", F.pmod("id", F.lit(SPREAD)).cast("int")).join(ranks, [column, "__key"], "left")
+    return joined.withColumn(column, F.coalesce("__rank", F.lit(-1.0))).drop("__key", "__rank")
 
 
 def _coordinates(items: DataFrame, dims: list[str]) -> DataFrame:
@@ -73,7 +85,8 @@ def kd_leaves(items: DataFrame, dims: list[str], n_leaves: int) -> DataFrame:
     ``items`` has a unique ``id`` (long), a ``weight`` and numeric dimensions. Items at the same place are told
     apart by a hash of their id, so equal metadata can still be split.
     """
-    items = _coordinates(items, dims).withColumn("box", F.lit(0)).withColumn("tie", F.xxhash64("id").bitwiseAND((1 << 32) - 1))
+    checkpoint = reliable_checkpoint(items.sparkSession)
+    items = _coordinates(checkpoint(items), dims).withColumn("box", F.lit(0)).withColumn("tie", F.xxhash64("id").bitwiseAND((1 << 32) - 1))
     leaves = {0: n_leaves}
     while any(n > 1 for n in leaves.values()):
         stats = items.groupBy("box").agg(F.sum("weight").cast("double").alias("weight"), *[(F.max(d) - F.min(d)).alias(d) for d in dims]).collect()
@@ -92,7 +105,9 @@ def kd_leaves(items: DataFrame, dims: list[str], n_leaves: int) -> DataFrame:
         _medians(keyed.where("dim is not null").select("box", "key", "weight"), boxes)
         cuts = spark.createDataFrame([(n, b["cut"], b["left"]) for n, b in boxes.items()], "box int, cut long, left int")
         right = F.when(F.col("key") >= F.col("cut"), F.col("left")).otherwise(0)
-        items = keyed.join(F.broadcast(cuts), "box", "left").withColumn("box", F.col("box") + right).select("id", "weight", *dims, "tie", "box")
+        # Written after each level, so that no level repeats the joins of those before it.
+        items = keyed.join(F.broadcast(cuts), "box", "left").withColumn("box", F.col("box") + right)
+        items = checkpoint(items.select("id", "weight", *dims, "tie", "box"))
         leaves = {number: n for number, n in leaves.items() if number not in boxes} | {
             number + step: n for number, box in boxes.items() for step, n in ((0, box["left"]), (box["left"], leaves[number] - box["left"]))
         }
@@ -125,14 +140,15 @@ def shard_by_bytes(
     rows = checkpoint(
         docs.select(
             F.col(id_col), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.xxhash64(text, F.md5(text)).alias("__copies"), *[text_position(F.col(c)).alias(f"__d{i}") for i, c in enumerate(metadata)],
+            F.xxhash64(text, F.md5(text)).alias("__copies"), *[F.col(c).cast("string").alias(f"__d{i}") for i, c in enumerate(metadata)],
         )
     )
     dims = [f"__d{i}" for i in range(len(metadata))]
-    groups = checkpoint(
-        rows.groupBy(F.col("__copies").alias("id"))
-        .agg(F.sum("size").alias("weight"), F.log2(F.first("size")).alias("length"), *[F.min(d).alias(d) for d in dims])
-    )
+    # As the only field of a struct, null is less than any string.
+    least = [F.min(F.struct(d))[d].alias(d) for d in dims]
+    groups = checkpoint(rows.groupBy(F.col("__copies").alias("id")).agg(F.sum("size").alias("weight"), F.log2(F.first("size")).alias("length"), *least))
+    for d in dims:
+        groups = with_ranks(groups, d)
     if n_shards is None:
         n_shards = max(1, -(-(rows.agg(F.sum("size")).first()[0] or 0) // target_bytes))
     leaves = kd_leaves(groups, ["length", *dims], n_shards).withColumnRenamed("leaf", "shard")

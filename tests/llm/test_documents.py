@@ -124,6 +124,21 @@ def test_shards_have_near_equal_bytes_and_keep_copies_together(spark):
     assert sharding.shard_by_bytes(docs.limit(0), target_bytes=1000).count() == 0
 
 
+def test_shards_separate_sources_that_begin_alike(spark):
+    sources = ["https://example.com/a", "https://example.com/b"]
+    rows = [(i, f"text {i:04d}", "en", sources[i % 2]) for i in range(400)]
+    found = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), n_shards=2).collect()
+    assert {(r.doc_id % 2, r.shard) for r in found} == {(0, 0), (1, 1)}
+
+
+def test_ranks_follow_the_order_of_distinct_values(spark):
+    values = [None, "", "é", "b", "a", "ab", "a", None] + [f"v{i:03d}" for i in range(300)]
+    items = spark.createDataFrame(list(enumerate(values)), "id long, name string").repartition(5)
+    order = sorted({v for v in values if v is not None}, key=lambda v: v.encode())
+    expected = {i: -1 if v is None else order.index(v) for i, v in enumerate(values)}
+    assert {r.id: r.name for r in sharding.with_ranks(items, "name").collect()} == expected
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     values = {i: (rng.integers(-3, 4, 6) / 8).tolist() for i in range(300)}
