@@ -21,6 +21,8 @@ Towers with a NaN or negative range, and NaN coordinates, never join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -215,27 +217,56 @@ PARTS = 4
 PLACE = ["_lvl", "_cx", "_cy"]
 
 
-def _parts_in_reach(spot_parts: DataFrame, towers: DataFrame) -> DataFrame:
-    """(tower columns, _lvl, _cx, _cy, _whole): the parts of cells with spots that each tower's reach touches.
+# The columns that name the cell a part belongs to.
+CELL = ["_lvl", "_px", "_py"]
 
-    ``_whole`` is true if the tower reaches all of the part. By the triangle inequality that holds when the distance
-    to its middle plus its half diagonal is within the range.
-    """
+
+def _on_sphere(lon: Column, lat: Column, angle: Column) -> list[Column]:
+    """A point on the unit sphere, and the sine and cosine of half an angle."""
+    lon, lat = F.radians(lon), F.radians(lat)
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat), F.sin(angle / 2), F.cos(angle / 2)]
+
+
+def _occupied_parts(spot_parts: DataFrame) -> DataFrame:
+    """The parts of cells that hold spots, with their cells, and as ``_part`` their middle and half diagonal on the sphere."""
     parent = [F.call_function("shiftright", F.col(c), F.lit(2)).alias(p) for c, p in (("_cx", "_px"), ("_cy", "_py"))]
-    occupied = spot_parts.select("_lvl", "_cx", "_cy").distinct().select("*", *parent)
-    t = tower_cells(towers, "tower_lon", "tower_lat", "range_m").withColumnsRenamed({"_cx": "_px", "_cy": "_py"})
     size = cell_size(F.col("_lvl")) / PARTS
     lat = F.lit(-90.0) + (F.col("_cy") + 0.5) * size
-    middle = haversine_m(F.lit(-180.0) + (F.col("_cx") + 0.5) * size, lat, F.col("tower_lon"), F.col("tower_lat"))
     # No parallel within the part is longer than this share of the equator.
     widest = F.least(F.lit(1.0), F.abs(F.cos(F.radians(lat))) + F.radians(size) / 2)
-    half = 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sin(F.radians(size) / 4) * F.sqrt(1 + widest * widest))) + BOUND_SLACK_M
-    touched = t.join(occupied, ["_lvl", "_px", "_py"]).select("*", middle.alias("_middle"), half.alias("_half"))
-    return (
-        touched.where(F.isnan("_middle") | (F.col("_middle") - F.col("_half") <= F.col("range_m")))
-        .withColumn("_whole", ~F.isnan("_middle") & (F.col("_middle") + F.col("_half") <= F.col("range_m")))
-        .drop("_px", "_py", "_middle", "_half")
-    )
+    half = 2 * F.asin(F.least(F.lit(1.0), F.sin(F.radians(size) / 4) * F.sqrt(1 + widest * widest))) + BOUND_SLACK_M / EARTH_RADIUS_M
+    middle = _on_sphere(F.lit(-180.0) + (F.col("_cx") + 0.5) * size, lat, half)
+    return spot_parts.select("_lvl", "_cx", "_cy").distinct().select("*", *parent, F.array(*middle).alias("_part"))
+
+
+def _cells_in_reach(towers: DataFrame) -> DataFrame:
+    """Towers with the cells that their reach touches, and as ``_tower`` their place and range on the sphere."""
+    angle = F.least(F.col("range_m") / EARTH_RADIUS_M, F.lit(math.pi))
+    placed = towers.withColumn("_tower", F.array(*_on_sphere(F.col("tower_lon"), F.col("tower_lat"), angle)))
+    return tower_cells(placed, "tower_lon", "tower_lat", "range_m").withColumnsRenamed({"_cx": "_px", "_cy": "_py"})
+
+
+def _parts_in_reach(spot_parts: DataFrame, towers: DataFrame) -> DataFrame:
+    """(tower columns, _lvl, _cx, _cy, _whole): the parts of cells with spots that each tower's reach touches.
+
+    ``_whole`` is true if the tower reaches all of the part. By the triangle inequality that holds when the distance
+    to its middle plus its half diagonal is within the range.
+    """
+    return _parts_of_cells(_occupied_parts(spot_parts), _cells_in_reach(towers))
+
+
+def _parts_of_cells(occupied: DataFrame, t: DataFrame) -> DataFrame:
+    """As :func:`_parts_in_reach`, for towers that come with the cells to look at.
+
+    Distances are compared as straight lines through the sphere, so that no pair needs a sine. With half the range a
+    and half the half diagonal h, the part is touched up to the line of sin(a + h) and filled up to that of sin(a - h).
+    """
+    part, tower = ([F.col(c)[i] for i in range(5)] for c in ("_part", "_tower"))
+    line = sum(((p - q) * (p - q) for p, q in zip(part[:3], tower[:3])), F.lit(0.0)) / 4
+    outer, inner = tower[3] * part[4] + tower[4] * part[3], tower[3] * part[4] - tower[4] * part[3]
+    around = tower[4] * part[4] - tower[3] * part[3] <= 0  # a + h goes past the far side of the globe
+    touched = t.join(occupied, CELL).where(around | (line <= outer * outer))
+    return touched.withColumn("_whole", (inner >= 0) & (line <= inner * inner)).drop("_px", "_py", "_part", "_tower")
 
 
 def reached_one_by_one(spot_parts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -254,17 +285,41 @@ def parts_touched(spots: DataFrame, towers: DataFrame, levels: list[int] | None
     return spot_parts, reliable_checkpoint(spots.sparkSession)(_parts_in_reach(spot_parts, towers))
 
 
+def _widest_by_part(towers: DataFrame, by: list[str]) -> DataFrame:
+    """Of the towers with the same ``by`` that stand in one part of a cell of their own level, the one with the widest range."""
+    size = cell_size(F.col("_lvl")) / PARTS
+    placed = towers.withColumn("_lvl", _reach_box(F.col("tower_lat"), F.col("range_m"))[3])
+    x, y = F.floor(F.col("tower_lon") / size).alias("_x"), F.floor(F.col("tower_lat") / size).alias("_y")
+    site = F.max(F.struct("range_m", "tower_lon", "tower_lat")).alias("_site")
+    return placed.where(~F.isnan("range_m")).groupBy(*by, "_lvl", x, y).agg(site).select(*by, "_site.*")
+
+
 def reached(spots: DataFrame, towers: DataFrame, by: list[str], levels: list[int] | None = None) -> DataFrame:
     """(by…, lon, lat): the spots that some tower with these values of ``by`` reaches. Rows may repeat.
 
     ``spots`` has lon and lat, ``towers`` has ``by``, tower_lon, tower_lat and range_m. Where one tower reaches a
     whole part of a cell, its spots are settled by an equi-join, however many towers overlap there. Only spots in
     parts that no tower with the same ``by`` fills are tested against single towers.
+
+    Where towers stand close together, those with the widest range in their surroundings fill most parts. They go
+    first. The others are then left out of all cells where no part is open, so their number hardly matters there.
     """
-    spot_parts, touched = parts_touched(spots.select("lon", "lat"), towers, levels)
-    filled = touched.where("_whole").select(*by, *PLACE).distinct()
-    edges = touched.where("not _whole").join(filled, [*by, *PLACE], "left_anti")
-    found = [spot_parts.join(filled, PLACE), reached_one_by_one(spot_parts, edges)]
+    checkpoint = reliable_checkpoint(spots.sparkSession)
+    levels = levels or tower_levels(towers, "tower_lat", "range_m", lon="tower_lon") or [0]
+    spot_parts = spot_cells(spots.select("lon", "lat"), "lon", "lat", levels, PARTS)
+    occupied = checkpoint(_occupied_parts(spot_parts))
+    first = _parts_of_cells(occupied, _cells_in_reach(_widest_by_part(towers, by)))
+    first = checkpoint(first.where("_whole").select(*by, *PLACE).distinct())
+    parts = first.join(occupied, PLACE).groupBy(*by, *CELL).agg(F.count("*").alias("_filled"))
+    full = parts.join(occupied.groupBy(*CELL).agg(F.count("*").alias("_parts")), CELL).where("_filled = _parts")
+    full = checkpoint(full.select(*by, *CELL))
+    if full.count() <= BROADCAST_MAX_CELLS:
+        full = F.broadcast(full)
+    others = _cells_in_reach(towers).join(full, [*by, *CELL], "left_anti")
+    touched = checkpoint(_parts_of_cells(occupied, others).join(first, [*by, *PLACE], "left_anti"))
+    later = touched.where("_whole").select(*by, *PLACE).distinct()
+    edges = touched.where("not _whole").join(later, [*by, *PLACE], "left_anti")
+    found = [spot_parts.join(first.unionByName(later), PLACE), reached_one_by_one(spot_parts, edges)]
     return found[0].select(*by, "lon", "lat").unionByName(found[1].select(*by, "lon", "lat"))
 
 

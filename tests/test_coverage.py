@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwise.operators import coverage as cov
+from cellwise.operators import spatial
 from cellwise.operators.spatial import _parts_in_reach, range_join, reach_counts, reached, spot_cells
 
 TOWER_SCHEMA = "radio string, mnc int, lon double, lat double, range_m double"
@@ -222,3 +223,25 @@ def test_reach_work_does_not_grow_with_spots_in_one_place(spark):
         sizes.append(_parts_in_reach(parts, towers).count())
         assert reached(spots, towers, ["radio"]).distinct().count() == n
     assert sizes[0] == sizes[1] <= 400
+
+
+def test_reach_work_does_not_grow_with_towers_in_one_place(spark, monkeypatch):
+    rows = []
+
+    def counting(session):
+        def checkpoint(df):
+            kept = df.checkpoint()
+            rows.append(kept.count())
+            return kept
+
+        return checkpoint
+
+    monkeypatch.setattr(spatial, "reliable_checkpoint", counting)
+    spots = spark.range(100).selectExpr("13.4 + id * 1e-5 lon", "52.5D lat")
+    work = []
+    for n in (20, 2000):
+        rows.clear()
+        towers = spark.range(n).selectExpr("'GSM' radio", f"13.4 + id * 1e-3 / {n} tower_lon", "52.5D tower_lat", "5000D range_m")
+        assert reached(spots, towers, ["radio"]).distinct().count() == 100
+        work.append(sum(rows))
+    assert work[0] == work[1] < 20
