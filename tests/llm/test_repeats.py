@@ -5,9 +5,10 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from cellwise.llm import ngram_join, passage_dedup, string_dedup
+from cellwise.llm import ngram_join, passage_dedup, repeats, string_dedup
 from cellwise.operators.components import components
 from tests.llm.conftest import prose
 
@@ -104,3 +105,21 @@ def test_components_of_a_long_path_and_a_star(spark):
     star = [(100, i) for i in range(101, 160)]
     found = {tuple(r) for r in components(spark.createDataFrame([*path, *star, (7, 7)], "a long, b long")).collect()}
     assert found == {(i, 0) for i in range(41)} | {(i, 100) for i in range(100, 160)}
+
+
+def test_single_hashes_do_not_fill_the_filter(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SLICE_BITS", 8)  # 65,536 bits, for 200,000 single hashes and 1,000 repeated ones
+    rng = np.random.default_rng(1)
+    single, twice = rng.integers(0, 1 << 63, 200_000, np.uint64), rng.integers(0, 1 << 63, 1000, np.uint64)
+    rows = spark.createDataFrame([(bytearray(x.tobytes()),) for x in (single[:90_000], twice, single[90_000:], twice)], "hashes binary")
+    found = repeats.repeated_hashes(rows.repartition(3), lambda data, offsets: data.copy().view(np.uint64)).value
+    assert repeats.may_repeat(found, twice).all()
+    assert repeats.may_repeat(found, single).mean() < 0.01
+
+
+def test_filter_holds_the_hashes_it_was_made_of(spark):
+    rows = spark.range(5000).selectExpr("xxhash64(id) as hash", "id")
+    hashes = np.array([r.hash for r in rows.collect()], np.int64).view(np.uint64)
+    held = repeats.hash_filter(rows.where("id < 1000").select("hash")).value
+    assert repeats.may_repeat(held, hashes[:1000]).all()
+    assert not repeats.may_repeat(held, hashes[1000:]).any()
