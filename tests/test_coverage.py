@@ -245,3 +245,32 @@ def test_reach_work_does_not_grow_with_towers_in_one_place(spark, monkeypatch):
         assert reached(spots, towers, ["radio"]).distinct().count() == 100
         work.append(sum(rows))
     assert work[0] == work[1] < 20
+
+
+def test_finer_parts_equal_brute_force_and_save_tests(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "FEW_TESTS", 0)
+    rng = random.Random(8)
+    # Made-up towers that stand close together, and spots where the reach of all of them ends.
+    towers = [(rng.choice(["GSM", "LTE"]), i, 13.4 + rng.random() / 1e4, 52.5, rng.uniform(950, 1050)) for i in range(400)]
+    spots = [(i, 13.399 + rng.random() / 500, 52.508 + rng.random() / 500) for i in range(500)]
+    expected = {}
+    for radio, _, x, y, r in towers:
+        for _, lon, lat in spots:
+            if hav(lon, lat, x, y) <= r:
+                expected[radio, lon, lat] = expected.get((radio, lon, lat), 0) + 1
+    tdf = spark.createDataFrame(towers, "radio string, cell int, tower_lon double, tower_lat double, range_m double").withColumn("n", F.lit(1))
+    sdf = spark.createDataFrame(spots, SPOT_SCHEMA).select("lon", "lat")
+    tested, plain = [], spatial.reached_one_by_one
+
+    def counting(spot_parts, edges):
+        tested.append(spot_parts.join(edges, spatial.PLACE).count())
+        return plain(spot_parts, edges)
+
+    monkeypatch.setattr(spatial, "reached_one_by_one", counting)
+    assert {tuple(row) for row in reached(sdf, tdf, ["radio"]).collect()} == set(expected)
+    counts = reach_counts(sdf, tdf, ["radio"]).groupBy("radio", "lon", "lat").agg(F.sum("n").alias("n"))
+    assert {tuple(row)[:3]: row["n"] for row in counts.collect()} == expected
+    monkeypatch.setattr(spatial, "FEW_TESTS", 1 << 40)
+    reached(sdf, tdf, ["radio"])
+    reach_counts(sdf, tdf, ["radio"])
+    assert 2 * tested[0] < tested[2] and 2 * tested[1] < tested[3]
