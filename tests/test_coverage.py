@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cellwise.operators import coverage as cov
 from cellwise.operators import spatial
-from cellwise.operators.spatial import _parts_in_reach, range_join, reach_counts, reached, spot_cells
+from cellwise.operators.spatial import _parts_in_reach, range_join, reach_counts, reached, spot_cells, without_covered
 
 TOWER_SCHEMA = "radio string, mnc int, lon double, lat double, range_m double"
 SPOT_SCHEMA = "spot_id long, lon double, lat double"
@@ -274,3 +274,14 @@ def test_finer_parts_equal_brute_force_and_save_tests(spark, monkeypatch):
     reached(sdf, tdf, ["radio"])
     reach_counts(sdf, tdf, ["radio"])
     assert 2 * tested[0] < tested[2] and 2 * tested[1] < tested[3]
+
+
+def test_towers_within_the_reach_of_a_wider_one_are_left_out(spark):
+    rnd = random.Random(5)
+    near = lambda: (rnd.uniform(13.3, 13.5), rnd.uniform(52.4, 52.6))
+    rows = [("GSM", *near(), rnd.choice([0.0, 300.0, 900.0, 4000.0])) for _ in range(300)]
+    rows += [("LTE", *near(), 500.0), ("GSM", 13.4, 52.5, 60000.0), ("GSM", 13.4, 52.5, float("nan")), ("GSM", 14.28, 52.5, 900.0), (None, *near(), 700.0)]
+    towers = spark.createDataFrame(rows, "radio string, tower_lon double, tower_lat double, range_m double")
+    left = {tuple(r) for r in without_covered(towers, ["radio"]).collect()}
+    # The last GSM tower reaches beyond the widest one; towers of another radio, or without any, stay.
+    assert left == {rows[300], rows[301], rows[303], rows[304]}
