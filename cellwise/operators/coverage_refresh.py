@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwise.operators.coverage import distinct_spots, eligible_towers, flags_for_spots, reached_spots
+from cellwise.operators.coverage import distinct_spots, eligible_towers, flags_for_spots, reached_spots, site_index
 from cellwise.operators.towers import COVERAGE_RADIOS, reach_sites
 from cellwise.runtime import reliable_checkpoint
 
@@ -21,7 +21,7 @@ def write_coverage(towers: DataFrame, spots: DataFrame, folder: str) -> None:
     """Write a first state: the flags of every distinct spot, zeros where nothing reaches it."""
     reach_sites(eligible_towers(towers), ["radio"]).write.parquet(f"{folder}/sites")
     sites = towers.sparkSession.read.parquet(f"{folder}/sites")
-    flags = flags_for_spots(distinct_spots(spots), sites)
+    flags = flags_for_spots(distinct_spots(spots), site_index(sites, ["radio"]))
     flags.withColumn("changed", F.lit(False)).write.parquet(f"{folder}/coverage")
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwise.operators.coverage import eligible_towers, flags_for_spots
-from cellwise.operators.spatial import tower_levels
+from cellwise.operators.coverage import eligible_towers, flags_for_spots, site_index
 from cellwise.operators.towers import reach_sites
 from cellwise.sources.spots import SPOT_SCHEMA
 from cellwise.streaming.common import batch_folder_sink, read_sink, read_stream, run_to_end
@@ -27,16 +26,16 @@ def stream_spot_coverage(
     """Coverage rows for spots as they arrive, each distinct (lon, lat) written once.
 
     The tower side is prepared once: reach sites are computed and written
-    to the checkpoint folder, and their grid levels are read. Arriving spots
+    to the checkpoint folder, with the bounds of their reach. Arriving spots
     pass a streaming ``dropDuplicates`` on (lon, lat), whose state sits in
     the checkpoint, so a spot seen again later adds nothing; each batch's
-    new spots are range-joined against the prepared sites.
+    new spots are looked up in the prepared sites.
     """
     elig = eligible_towers(towers)
     sites = reach_sites(elig, ["radio"])
     if checkpoint_df is not None:
         sites = checkpoint_df(sites)
-    levels = tower_levels(sites, "lat", "range_m", lon="lon")
+    index = site_index(sites, ["radio"])
     has_towers = not elig.isEmpty()
     spots = read_stream(spark, spots_path, SPOT_SCHEMA, "parquet", max_files_per_trigger)
     new_spots = spots.select("lon", "lat").dropDuplicates(["lon", "lat"])
@@ -45,7 +44,7 @@ def stream_spot_coverage(
         if not has_towers:
             batch.write.format("noop").mode("overwrite").save()  # the stream's state is only saved with a batch read to its end
             return batch.select(*COVERAGE_COLUMNS[:2], *[F.lit(0).alias(c) for c in COVERAGE_COLUMNS[2:]]).limit(0)
-        return flags_for_spots(batch, sites, levels)
+        return flags_for_spots(batch, index)
 
     writer = new_spots.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         batch_folder_sink(output, transform)

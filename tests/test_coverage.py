@@ -274,3 +274,31 @@ def test_finer_parts_equal_brute_force_and_save_tests(spark, monkeypatch):
     reached(sdf, tdf, ["radio"])
     reach_counts(sdf, tdf, ["radio"])
     assert 2 * tested[0] < tested[2] and 2 * tested[1] < tested[3]
+
+
+def test_search_for_one_tower_equals_brute_force_worldwide(spark):
+    towers, spots = _random_world(6, 400, 500)
+    tdf = spark.createDataFrame(towers, "radio string, cell int, lon double, lat double, range_m double")
+    sdf = spark.createDataFrame(spots, SPOT_SCHEMA)
+    expected = {(t[0], x, y) for _, x, y in spots for t in towers if hav(x, y, t[2], t[3]) - t[4] <= 0}
+    assert {tuple(row) for row in cov.reached_spots(sdf.select("lon", "lat").distinct(), tdf, ["radio"]).collect()} == expected
+
+
+def test_coverage_does_not_write_towers_for_each_place_they_touch(spark, monkeypatch):
+    rows = []
+
+    def counting(session):
+        def checkpoint(df):
+            kept = df.checkpoint()
+            rows.append(kept.count())
+            return kept
+
+        return checkpoint
+
+    monkeypatch.setattr(spatial, "reliable_checkpoint", counting)
+    # Towers close together whose reach ends at many different distances, among the spots.
+    towers = spark.range(4000).selectExpr("'LTE' radio", "1 mnc", "13.4 + id * 1e-7 lon", "52.5D lat", "2000D + id range_m")
+    spots = spark.range(200).selectExpr("id spot_id", "13.3 + id * 1e-3 lon", "52.5D lat")
+    covered = {row["lon"] for row in cov.radio_coverage(towers, spots).where("covered").collect()}
+    assert covered == {x for (x,) in spots.select("lon").collect() if any(hav(x, 52.5, 13.4 + i * 1e-7, 52.5) <= 2000 + i for i in range(4000))}
+    assert sum(rows) < 2000
