@@ -540,7 +540,8 @@ def smallest_margin(
     )
     per_point = Window.partitionBy(*point_cols)
     for lvl in range(LEVELS - 1, -1, -1):
-        cand = _cells_below(kept, bounds, lvl, keys, [lon, lat], lvl in small)
+        # What the level above already rules out isn't shuffled.
+        cand = _cells_below(kept, bounds, lvl, keys, [lon, lat], lvl in small).where(F.col("_lb") <= F.col("_ub") + F.lit(BOUND_SLACK_M))
         ub = F.least(F.col("_ub"), F.min(F.when(~F.isnan("_m"), F.col("_m"))).over(per_point))
         cand = cand.select(*point_cols, "_cx", "_cy", "_lb", ub.alias("_ub"))
         kept = cand.where(F.col("_lb") <= F.col("_ub") + F.lit(BOUND_SLACK_M)).select(*point_cols, "_cx", "_cy", "_ub")

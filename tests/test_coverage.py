@@ -302,3 +302,18 @@ def test_coverage_does_not_write_towers_for_each_place_they_touch(spark, monkeyp
     covered = {row["lon"] for row in cov.radio_coverage(towers, spots).where("covered").collect()}
     assert covered == {x for (x,) in spots.select("lon").collect() if any(hav(x, 52.5, 13.4 + i * 1e-7, 52.5) <= 2000 + i for i in range(4000))}
     assert sum(rows) < 2000
+
+
+def test_nearest_margin_does_not_write_spots_for_each_level(spark):
+    rows = []
+
+    def counting(df):
+        kept = df.checkpoint()
+        rows.append(kept.count())
+        return kept
+
+    towers = spark.range(20).selectExpr("'GSM' radio", "1 mnc", "13.4 + id * 0.01 lon", "52.5D lat", "500D range_m")
+    spots = spark.range(300).selectExpr("id spot_id", "13.3 + id * 1e-3 lon", "52.6D lat")
+    got = {row["lon"]: row["margin_m"] for row in cov.nearest_tower_margin(towers, spots, counting).where("radio = 'GSM'").collect()}
+    assert got == pytest.approx({lon: min(hav(lon, 52.6, 13.4 + i * 0.01, 52.5) - 500 for i in range(20)) for lon in got}, abs=1e-6)
+    assert len(got) == 300 and sum(rows) < 2000
